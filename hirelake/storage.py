@@ -1,0 +1,181 @@
+"""Tables kept as folders of numbered commits.
+
+Spark's file tables cannot update rows, and overwriting a path that a plan still reads destroys
+the data. So each table here is a folder of commits: ``<seq>-append`` adds rows, ``<seq>-snapshot``
+replaces the whole table. A commit counts only once Spark's committer has written its
+``_SUCCESS`` marker, which happens after every task's files are in place. Readers therefore see
+either the old state or the new one, never a half-written write, and nothing is ever deleted:
+a crashed write leaves an incomplete folder that readers skip and the next writer numbers past.
+
+A table may start from an external base path (for example a Parquet file the store was seeded
+from); it is read until the first snapshot commit replaces it.
+
+Commits can carry an epoch (a streaming micro-batch id). Reading "before epoch e" leaves out
+appends of epoch e and later, so a replayed micro-batch computes against the same state as the
+first attempt, and a write whose commit for that epoch is already complete can be skipped.
+
+One writer per table is assumed; concurrent writers need a table format with a transaction log.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_RE = re.compile(r"^(\d{8})-(append|snapshot)(?:-e(\d+))?$")
+
+
+@dataclass(frozen=True)
+class Commit:
+    seq: int
+    kind: str
+    epoch: int | None
+    path: str
+
+
+class FileSystem:
+    """Listing and marker checks through the Hadoop file system API, so any Hadoop path works."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._jvm = spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _path(self, path: str):
+        p = self._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self._conf), p
+
+    def exists(self, path: str) -> bool:
+        fs, p = self._path(path)
+        return bool(fs.exists(p))
+
+    def list_dirs(self, path: str) -> list[str]:
+        fs, p = self._path(path)
+        if not fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+    def has_data_files(self, path: str) -> bool:
+        fs, p = self._path(path)
+        if not fs.exists(p):
+            return False
+        return any(
+            s.isFile() and not s.getPath().getName().startswith(("_", ".")) and s.getLen() > 0
+            for s in fs.listStatus(p)
+        )
+
+    def write_marker(self, path: str) -> None:
+        fs, p = self._path(path)
+        fs.create(p, True).close()
+
+
+class CommitFolder:
+    """One table's commits under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet",
+                 options: dict | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.fmt = fmt
+        self.options = dict(options or {})
+        self.fs = FileSystem(spark)
+
+    def _all(self) -> list[tuple[str, re.Match]]:
+        out = []
+        for name in self.fs.list_dirs(self.path):
+            m = _COMMIT_RE.match(name)
+            if m:
+                out.append((name, m))
+        return sorted(out, key=lambda nm: int(nm[1].group(1)))
+
+    def commits(self) -> list[Commit]:
+        """Complete commits in order."""
+        done = []
+        for name, m in self._all():
+            path = f"{self.path}/{name}"
+            if self.fs.exists(f"{path}/_SUCCESS"):
+                epoch = int(m.group(3)) if m.group(3) is not None else None
+                done.append(Commit(int(m.group(1)), m.group(2), epoch, path))
+        return done
+
+    def next_seq(self) -> int:
+        names = self._all()
+        return int(names[-1][1].group(1)) + 1 if names else 1
+
+    def has_epoch(self, epoch: int) -> bool:
+        return any(c.epoch == epoch for c in self.commits())
+
+    def live_commits(self, before_epoch: int | None = None) -> tuple[bool, list[Commit]]:
+        """(base replaced?, commits making up the current state)."""
+        commits = [c for c in self.commits()
+                   if before_epoch is None or c.epoch is None or c.epoch < before_epoch]
+        snaps = [i for i, c in enumerate(commits) if c.kind == "snapshot"]
+        if snaps:
+            return True, commits[snaps[-1]:]
+        return False, commits
+
+    def write(self, df: DataFrame, kind: str = "append", epoch: int | None = None,
+              writer_options: dict | None = None) -> str:
+        """Write ``df`` as a new commit; it becomes visible when Spark commits the job."""
+        seq = self.next_seq()
+        suffix = f"-e{epoch}" if epoch is not None else ""
+        target = f"{self.path}/{seq:08d}-{kind}{suffix}"
+        opts = {**self.options, **(writer_options or {})}
+        df.write.mode("errorifexists").format(self.fmt).options(**opts).save(target)
+        return target
+
+    def read(self, schema: T.StructType | None = None, base: str | None = None,
+             base_format: str = "parquet", before_epoch: int | None = None,
+             read_options: dict | None = None) -> DataFrame | None:
+        """The current state, or None when there is neither a base nor any data commit."""
+        replaced, commits = self.live_commits(before_epoch)
+        paths = [c.path for c in commits if self.fs.has_data_files(c.path)]
+        frames = []
+        if base is not None and not replaced:
+            reader = self.spark.read
+            if schema is not None and base_format != "parquet":
+                reader = reader.schema(schema)
+            frames.append(reader.format(base_format).load(base))
+        if paths:
+            reader = self.spark.read.options(**{**self.options, **(read_options or {})})
+            if schema is not None:
+                reader = reader.schema(schema)
+            frames.append(reader.format(self.fmt).load(paths))
+        if not frames:
+            return None
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f, allowMissingColumns=True)
+        return out
+
+
+class TableStore:
+    """The stored tables of one store: each a commit folder, optionally seeded from a base path."""
+
+    def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.bases = dict(bases or {})
+
+    def folder(self, table: str) -> CommitFolder:
+        return CommitFolder(self.spark, f"{self.root}/{table}")
+
+    def read(self, table: str, schema: T.StructType, before_epoch: int | None = None) -> DataFrame:
+        df = self.folder(table).read(schema=schema, base=self.bases.get(table),
+                                     before_epoch=before_epoch)
+        if df is None:
+            return self.spark.createDataFrame([], schema)
+        return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def append(self, table: str, df: DataFrame, epoch: int | None = None) -> str:
+        return self.folder(table).write(df, "append", epoch)
+
+    def replace(self, table: str, df: DataFrame) -> str:
+        return self.folder(table).write(df, "snapshot")
+
+    def has_epoch(self, table: str, epoch: int) -> bool:
+        return self.folder(table).has_epoch(epoch)
