@@ -49,3 +49,16 @@ def json_batch_scan(batches: DataFrame) -> DataFrame:
     return env.select("batch_id", "table_name", "arrived_at",
                       F.posexplode("data").alias("ordinal", "record")) \
         .select("batch_id", "table_name", F.col("ordinal").cast("int"), "record", "arrived_at")
+
+
+def redeliveries(batches: DataFrame) -> DataFrame:
+    """batch_ids delivered more than once: deliveries, arrival range, identical bodies or not.
+
+    Comparing the smallest and largest body needs no distinct count and aggregates partially.
+    """
+    return (batches.groupBy("batch_id")
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.min("arrived_at").alias("first_arrived_at"),
+                 F.max("arrived_at").alias("last_arrived_at"),
+                 (F.min("body") == F.max("body")).alias("same_body"))
+            .where(F.col("deliveries") > 1))

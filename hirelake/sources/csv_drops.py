@@ -17,13 +17,18 @@ from hirelake.specs import TableSpec
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec,
-                tokens: tuple[str, ...] = tx.MISSING_TOKENS) -> DataFrame:
-    """One row per non-empty line: line_no, the table's columns as text, field_count and line."""
+                tokens: tuple[str, ...] = tx.MISSING_TOKENS, keep_empty: bool = False) -> DataFrame:
+    """One row per non-empty line: line_no, the table's columns as text, field_count and line.
+
+    With ``keep_empty`` empty lines stay, with every field null and a field_count of 0.
+    """
     names = spec.column_names
-    parsed = (lines.where(F.col("line") != "")
+    source = lines if keep_empty else lines.where(F.col("line") != "")
+    parsed = (source
               .select("line_no", "line",
                       tx.csv_fields(F.col("line"), names).alias("_f"),
-                      tx.csv_field_count(F.col("line")).alias("field_count")))
+                      F.when(F.col("line") == "", F.lit(0))
+                      .otherwise(tx.csv_field_count(F.col("line"))).alias("field_count")))
     return parsed.select(
         "line_no",
         *[tx.missing_to_null(F.col(f"_f.{n}"), tokens).alias(n) for n in names],
