@@ -387,4 +387,32 @@ def json_records_sink(spark: SparkSession, root: str, year: int = DEFAULT_YEAR)
     return sinks.read_json_lines(spark, path)
 
 
+# Insert stream -----------------------------------------------------------------------------
+
+def _run_stream(spark: SparkSession, root: str):
+    from hirelake.streaming.inserts import InsertStream
+    folder = new_run_folder(spark, "stream")
+    stream = InsertStream(spark, TableStore(spark, f"{folder}/store",
+                                            {t: table_path(root, t) for t in TABLE_ORDER}),
+                          f"{folder}/checkpoint")
+    stream.run(root, glob="insert_batches.parquet")
+    return stream
+
+
+def continuous_insert(spark: SparkSession, root: str) -> DataFrame:
+    """The insert log read as a stream and applied batch by batch; outcome per record."""
+    return _run_stream(spark, root).outcomes()
+
+
+def stream_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The reject output of the insert stream."""
+    return _run_stream(spark, root).rejects()
+
+
+def streaming_hires_by_quarter(spark: SparkSession, root: str,
+                               year: int = DEFAULT_YEAR) -> DataFrame:
+    """The quarterly report kept current while the insert stream applies batches."""
+    return _run_stream(spark, root).report(year)
+
+
 __all__ = ["avro"]

@@ -83,3 +83,14 @@ def delete_keys(table: DataFrame, ids: DataFrame) -> DataFrame:
 def multiples_of(n: int) -> Column:
     """A predicate on ``id``: true for multiples of ``n``."""
     return F.pmod(F.col("id"), F.lit(n)) == 0
+
+
+# Reference SQL (DuckDB dialect) for the next free id of each stored table.
+NEXT_ID_SQL = """
+SELECT 'departments' AS table_name, CAST(coalesce(max(id) + 1, 13) AS BIGINT) AS next_id
+FROM departments
+UNION ALL
+SELECT 'jobs', CAST(coalesce(max(id) + 1, 184) AS BIGINT) FROM jobs
+UNION ALL
+SELECT 'hired_employees', CAST(coalesce(max(id) + 1, 2000) AS BIGINT) FROM hired_employees
+"""

@@ -67,8 +67,9 @@ def conditional_count_pivot(hires: DataFrame, year: int) -> DataFrame:
     return _quarter_counts(year_filter(hires, year), ["department_id", "job_id"])
 
 
-def _names_report(counts: DataFrame, departments: DataFrame, jobs: DataFrame,
-                  extra_keys: list[str]) -> DataFrame:
+def names_report(counts: DataFrame, departments: DataFrame, jobs: DataFrame,
+                 extra_keys: list[str]) -> DataFrame:
+    """Quarter counts keyed by ids turned into counts keyed by department and job names."""
     d = departments.select(F.col("id").alias("_did"), "department")
     j = jobs.select(F.col("id").alias("_jid"), "job")
     named = (counts.join(d, counts.department_id == d._did, "inner")
@@ -82,7 +83,7 @@ def hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
                      year: int = 2021) -> DataFrame:
     """Hires of ``year`` per (department, job) name pair and UTC quarter, in name order."""
     counts = conditional_count_pivot(hires, year)
-    return _names_report(counts, departments, jobs, []).orderBy("department", "job")
+    return names_report(counts, departments, jobs, []).orderBy("department", "job")
 
 
 def hires_by_quarter_all_years(hires: DataFrame, departments: DataFrame,
@@ -90,7 +91,7 @@ def hires_by_quarter_all_years(hires: DataFrame, departments: DataFrame,
     """The quarterly report for every UTC year holding a hire, one block of rows per year."""
     counts = _quarter_counts(hires.withColumn("year", ts.utc_year(_hire_ts())),
                              ["year", "department_id", "job_id"])
-    return (_names_report(counts, departments, jobs, ["year"])
+    return (names_report(counts, departments, jobs, ["year"])
             .select(F.col("year").cast("int"), "department", "job", *QUARTERS)
             .orderBy("year", "department", "job"))
 
@@ -233,3 +234,139 @@ def sort_by_count_desc(hires: DataFrame, departments: DataFrame) -> DataFrame:
                       F.col("hired").cast("long"), (-F.col("hired")).alias("_desc")))
     return global_position(ranked, ["_desc"], "id").select("position", "id", "department",
                                                             "hired")
+
+
+# Reference SQL (DuckDB dialect) stating what the reports above return, over views named after
+# the tables. Each fixes the default year 2021 and evaluates periods in UTC.
+
+_IN_2021 = ("h.hire_datetime >= TIMESTAMPTZ '2021-01-01 00:00:00+00' "
+            "AND h.hire_datetime < TIMESTAMPTZ '2022-01-01 00:00:00+00'")
+_UTC_QUARTER = "quarter(h.hire_datetime AT TIME ZONE 'UTC')"
+_UTC_YEAR = "CAST(year(h.hire_datetime AT TIME ZONE 'UTC') AS INTEGER)"
+_QUARTER_COUNTS = ",\n".join(
+    f"  CAST(count(*) FILTER (WHERE {_UTC_QUARTER} = {q}) AS BIGINT) AS q{q}" for q in range(1, 5))
+
+HIRES_BY_QUARTER_SQL = f"""
+SELECT d.department, j.job,
+{_QUARTER_COUNTS}
+FROM hired_employees h
+JOIN departments d ON h.department_id = d.id
+JOIN jobs j ON h.job_id = j.id
+WHERE {_IN_2021}
+GROUP BY d.department, j.job
+ORDER BY d.department, j.job
+"""
+
+HIRES_BY_QUARTER_ALL_YEARS_SQL = f"""
+SELECT {_UTC_YEAR} AS year, d.department, j.job,
+{_QUARTER_COUNTS}
+FROM hired_employees h
+JOIN departments d ON h.department_id = d.id
+JOIN jobs j ON h.job_id = j.id
+GROUP BY 1, d.department, j.job
+ORDER BY 1, d.department, j.job
+"""
+
+CONDITIONAL_COUNT_PIVOT_SQL = f"""
+SELECT h.department_id, h.job_id,
+{_QUARTER_COUNTS}
+FROM hired_employees h
+WHERE {_IN_2021}
+GROUP BY h.department_id, h.job_id
+"""
+
+GROUP_COUNT_SQL = f"""
+SELECT d.id, d.department, CAST(count(*) AS BIGINT) AS hired
+FROM hired_employees h JOIN departments d ON h.department_id = d.id
+WHERE {_IN_2021}
+GROUP BY d.id, d.department
+"""
+
+MEAN_OF_GROUP_COUNTS_SQL = f"""
+WITH c AS ({GROUP_COUNT_SQL})
+SELECT CAST(count(*) AS BIGINT) AS departments, CAST(coalesce(sum(hired), 0) AS BIGINT) AS hires,
+       CAST(avg(hired) AS DOUBLE) AS avg_hires
+FROM c
+"""
+
+DEPARTMENTS_ABOVE_AVERAGE_SQL = f"""
+WITH c AS ({GROUP_COUNT_SQL})
+SELECT id, department, hired FROM c
+WHERE hired > (SELECT avg(hired) FROM c)
+ORDER BY hired DESC, id
+"""
+
+THRESHOLD_JOIN_SQL = f"""
+WITH c AS (
+  SELECT j.id, j.job, CAST(count(*) AS BIGINT) AS hired
+  FROM hired_employees h JOIN jobs j ON h.job_id = j.id
+  WHERE {_IN_2021}
+  GROUP BY j.id, j.job)
+SELECT id, job, hired, CAST((SELECT avg(hired) FROM c) AS DOUBLE) AS avg_hires FROM c
+WHERE hired > (SELECT avg(hired) FROM c)
+"""
+
+DEPARTMENTS_ABOVE_AVERAGE_BY_YEAR_SQL = f"""
+WITH c AS (
+  SELECT {_UTC_YEAR} AS year, d.id, d.department, CAST(count(*) AS BIGINT) AS hired
+  FROM hired_employees h JOIN departments d ON h.department_id = d.id
+  GROUP BY 1, d.id, d.department),
+m AS (SELECT year, avg(hired) AS avg_hires FROM c GROUP BY year)
+SELECT c.year, c.id, c.department, c.hired, CAST(m.avg_hires AS DOUBLE) AS avg_hires
+FROM c JOIN m ON c.year = m.year
+WHERE c.hired > m.avg_hires
+"""
+
+UNPIVOT_SQL = f"""
+WITH r AS ({HIRES_BY_QUARTER_SQL})
+SELECT department, job, quarter, CAST(hires AS BIGINT) AS hires
+FROM (UNPIVOT r ON q1, q2, q3, q4 INTO NAME quarter VALUE hires)
+"""
+
+QUARTER_CHART_DATA_SQL = f"""
+WITH u AS ({UNPIVOT_SQL})
+SELECT quarter, department, CAST(sum(hires) AS BIGINT) AS hires FROM u GROUP BY quarter, department
+"""
+
+GROUP_SUM_SQL = f"""
+WITH u AS ({UNPIVOT_SQL})
+SELECT quarter, job, CAST(sum(hires) AS BIGINT) AS hires FROM u GROUP BY quarter, job
+"""
+
+DATE_PARTS_SQL = f"""
+SELECT h.id, {_UTC_YEAR} AS year, CAST({_UTC_QUARTER} AS INTEGER) AS quarter
+FROM hired_employees h
+"""
+
+CASE_WHEN_SQL = ",\n".join(
+    [f"SELECT h.id"] + [
+        f"  CAST(CASE WHEN {_IN_2021} AND {_UTC_QUARTER} = {q} THEN 1 END AS INTEGER) AS in_q{q}"
+        for q in range(1, 5)]) + "\nFROM hired_employees h\n"
+
+YEAR_FILTER_SQL = f"""
+SELECT h.* FROM hired_employees h WHERE {_IN_2021}
+"""
+
+STAR_JOIN_SQL = """
+SELECT h.id, h.name, h.hire_datetime, d.department, j.job
+FROM hired_employees h
+JOIN departments d ON h.department_id = d.id
+JOIN jobs j ON h.job_id = j.id
+"""
+
+SORT_BY_NAMES_SQL = f"""
+WITH s AS ({STAR_JOIN_SQL})
+SELECT CAST(row_number() OVER (ORDER BY department, job, id) AS BIGINT) AS position,
+       id, department, job
+FROM s
+"""
+
+SORT_BY_COUNT_DESC_SQL = """
+WITH c AS (
+  SELECT d.id, d.department, CAST(count(*) AS BIGINT) AS hired
+  FROM hired_employees h JOIN departments d ON h.department_id = d.id
+  GROUP BY d.id, d.department)
+SELECT CAST(row_number() OVER (ORDER BY hired DESC, id) AS BIGINT) AS position,
+       id, department, hired
+FROM c
+"""

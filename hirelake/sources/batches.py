@@ -62,3 +62,14 @@ def redeliveries(batches: DataFrame) -> DataFrame:
                  F.max("arrived_at").alias("last_arrived_at"),
                  (F.min("body") == F.max("body")).alias("same_body"))
             .where(F.col("deliveries") > 1))
+
+
+# Reference SQL (DuckDB dialect) for batches delivered more than once.
+REDELIVERED_BATCHES_SQL = """
+SELECT batch_id, CAST(count(*) AS BIGINT) AS deliveries,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at,
+       count(DISTINCT body) = 1 AS same_body
+FROM insert_batches
+GROUP BY batch_id
+HAVING count(*) > 1
+"""
