@@ -7,7 +7,7 @@ read those facts with ``try_variant_get`` and ``schema_of_variant``, all JVM-sid
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant types that hold a JSON integer within 64 bits. Integers beyond 64 bits parse as
@@ -65,3 +65,49 @@ def reduce_to_keys(record: Column, keys: list[str]) -> Column:
         for k in keys
     ]
     return F.parse_json(F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}")))
+
+
+def with_fields(df: DataFrame, keys: list[str], record: str = "record") -> DataFrame:
+    """Add ``_v_<key>`` (the value as a variant) and ``_t_<key>`` (its JSON type) per key.
+
+    Two separate projections, so each lookup and each type test runs once per row, however
+    often later expressions use them.
+    """
+    looked = df.select("*", *[field(F.col(record), k).alias(f"_v_{k}") for k in keys])
+    return looked.select("*", *[json_type(F.col(f"_v_{k}")).alias(f"_t_{k}") for k in keys])
+
+
+class Field:
+    """Tests on a key extracted by :func:`with_fields`."""
+
+    def __init__(self, key: str):
+        self.value = F.col(f"_v_{key}")
+        self.kind = F.col(f"_t_{key}")
+
+    @property
+    def present(self) -> Column:
+        return self.value.isNotNull()
+
+    @property
+    def is_null(self) -> Column:
+        return F.coalesce(self.kind == "VOID", F.lit(False))
+
+    @property
+    def is_text(self) -> Column:
+        return F.coalesce(self.kind == "STRING", F.lit(False))
+
+    @property
+    def is_integer(self) -> Column:
+        return F.coalesce(self.kind.isin(*INTEGER_TYPES), F.lit(False))
+
+    @property
+    def text(self) -> Column:
+        return F.when(self.is_text, F.variant_get(self.value, "$", "string"))
+
+    @property
+    def long(self) -> Column:
+        return F.when(self.is_integer, F.variant_get(self.value, "$", "bigint"))
+
+
+def drop_fields(df: DataFrame, keys: list[str]) -> DataFrame:
+    return df.drop(*[f"_v_{k}" for k in keys], *[f"_t_{k}" for k in keys])

@@ -41,15 +41,10 @@ MAX_OFFSET_MINUTES = 18 * 60
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _seconds(sec: Column, frac: Column) -> Column:
-    """Seconds with up to six fraction digits as decimal(8,6)."""
-    sec = F.when(sec == "", F.lit("0")).otherwise(sec)
-    frac = F.rpad(F.coalesce(frac, F.lit("")), 6, "0")
-    return F.concat(sec, F.lit("."), frac).try_cast("decimal(8,6)")
-
-
-def _int(c: Column) -> Column:
-    return F.when(c == "", F.lit(0)).otherwise(c.try_cast("int"))
+# Pattern that Spark's datetime parser applies once the grammar has been checked: the text is
+# first given a T separator, an hour for a bare date and a Z when it has no offset.
+_PARSE_FORMAT = "yyyy-MM-dd'T'HH[:mm[:ss[.SSSSSS]]]XXX"
+_BACKUP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
 def parse_iso_instant(text: Column, wide_fraction: bool = False) -> Column:
@@ -58,26 +53,21 @@ def parse_iso_instant(text: Column, wide_fraction: bool = False) -> Column:
     Z means +00:00 and no offset means UTC. A bare date is midnight. Impossible dates and times
     (February 30th), offsets beyond 18 hours and offset minutes over 59 fail. With
     ``wide_fraction`` the fraction may have 1 to 6 digits, as CSV loads allow.
+
+    One regular expression checks the grammar; Spark's datetime parser (strict resolver) then
+    reads the text, after the separator is made a T, a bare date gets hour 00 and a text
+    without offset gets Z. An offset sign can only stand after the hour, so it is found at the
+    sixth character from the end of texts of at least 19 characters.
     """
     pattern = _ISO_PARTS.replace("{frac}", WIDE_FRACTION if wide_fraction else STRICT_FRACTION)
-
-    def g(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
-
-    matched = text.rlike(pattern)
-    offset = g(8)
-    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.substring(offset, 2, 2).try_cast("int")
-    off_m = F.substring(offset, 5, 2).try_cast("int")
-    offset_minutes = F.when((offset == "") | (offset == "Z"), F.lit(0)).otherwise(
-        sign * (off_h * 60 + off_m))
-    offset_ok = (offset == "") | (offset == "Z") | (
-        (off_m <= 59) & ((off_h * 60 + off_m) <= MAX_OFFSET_MINUTES))
-    wall = F.try_make_timestamp(
-        g(1).try_cast("int"), g(2).try_cast("int"), g(3).try_cast("int"),
-        _int(g(4)), _int(g(5)), _seconds(g(6), g(7)), F.lit("UTC"))
-    instant = F.timestamp_micros(F.unix_micros(wall) - offset_minutes.cast("long") * 60_000_000)
-    return F.when(matched & offset_ok & (g(1).try_cast("int") >= 1), instant)
+    n = F.length(text)
+    has_offset = F.endswith(text, F.lit("Z")) | (
+        (n >= 19) & F.substring(text, -6, 1).isin("+", "-"))
+    timed = F.when(n == 10, F.concat(text, F.lit("T00"))) \
+        .otherwise(F.overlay(text, F.lit("T"), 11, 1))
+    full = F.when(has_offset, timed).otherwise(F.concat(timed, F.lit("Z")))
+    parsed = F.try_to_timestamp(full, F.lit(_PARSE_FORMAT))
+    return F.when(text.rlike(pattern) & (F.substring(text, 1, 4) != "0000"), parsed)
 
 
 def is_iso_instant(text: Column, wide_fraction: bool = False) -> Column:
@@ -87,13 +77,11 @@ def is_iso_instant(text: Column, wide_fraction: bool = False) -> Column:
 
 def decode_backup_text(text: Column) -> Column:
     """The UTC instant of backup text (valid or legacy ending), or null when it does not decode."""
-    def g(i: int) -> Column:
-        return F.regexp_extract(text, BACKUP_TEXT_PATTERN, i)
-
-    wall = F.try_make_timestamp(
-        g(1).try_cast("int"), g(2).try_cast("int"), g(3).try_cast("int"),
-        g(4).try_cast("int"), g(5).try_cast("int"), _seconds(g(6), g(7)), F.lit("UTC"))
-    return F.when(text.rlike(BACKUP_TEXT_PATTERN) & (g(1).try_cast("int") >= 1), wall)
+    legacy = F.endswith(text, F.lit("+00:00Z"))
+    valid = F.when(legacy, F.concat(F.substring(text, F.lit(1), F.length(text) - 7), F.lit("Z"))) \
+        .otherwise(text)
+    parsed = F.try_to_timestamp(valid, F.lit(_BACKUP_FORMAT))
+    return F.when(text.rlike(BACKUP_TEXT_PATTERN) & (F.substring(text, 1, 4) != "0000"), parsed)
 
 
 def utc_day(ts: Column) -> Column:

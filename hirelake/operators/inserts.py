@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from hirelake.functions import records as rc
 from hirelake.functions import timestamps as ts
 from hirelake.operators.ordering import global_position
+from hirelake.operators.partitioning import materialize
 from hirelake.specs import DIMENSION_NAME, NAME_LIMIT, SPECS
 
 HIRE_KEYS = ("name", "hire_datetime", "department_id", "job_id")
@@ -79,20 +80,20 @@ def evaluate_hires(records: DataFrame, departments: DataFrame, jobs: DataFrame)
     ``departments`` and ``jobs`` come from :func:`dimension_availability`. A reference resolves
     when the id exists and was available before the record's batch.
     """
-    r = F.col("record")
-    f = {k: rc.field(r, k) for k in HIRE_KEYS}
-    dep, job, when_, name = f["department_id"], f["job_id"], f["hire_datetime"], f["name"]
-    staged = records.select(
+    fields = rc.with_fields(records, list(HIRE_KEYS))
+    name, when_ = rc.Field("name"), rc.Field("hire_datetime")
+    dep, job = rc.Field("department_id"), rc.Field("job_id")
+    staged = fields.select(
         "batch_id", "table_name", "arrived_at", "ordinal", "record",
-        (~_all([f[k].isNotNull() for k in HIRE_KEYS])).alias("_missing"),
-        rc.is_text(when_).alias("_time_text"),
-        ts.parse_iso_instant(rc.as_text(when_)).alias("hire_instant"),
-        rc.as_long(dep).alias("department_ref"),
-        rc.as_long(job).alias("job_ref"),
-        (~rc.is_integer(dep) & ~rc.is_json_null(dep)).alias("_dep_bad"),
-        (~rc.is_integer(job) & ~rc.is_json_null(job)).alias("_job_bad"),
-        rc.as_text(name).alias("name_text"),
-        rc.is_text(name).alias("_name_text"))
+        (~_all([rc.Field(k).present for k in HIRE_KEYS])).alias("_missing"),
+        when_.is_text.alias("_time_text"),
+        ts.parse_iso_instant(when_.text).alias("hire_instant"),
+        dep.long.alias("department_ref"),
+        job.long.alias("job_ref"),
+        (~dep.is_integer & ~dep.is_null).alias("_dep_bad"),
+        (~job.is_integer & ~job.is_null).alias("_job_bad"),
+        name.text.alias("name_text"),
+        name.is_text.alias("_name_text"))
     looked = _lookup(_lookup(staged, departments, "department_ref", "dep"), jobs, "job_ref", "job")
     missing = F.col("_missing")
     reach_time = ~missing
@@ -117,16 +118,17 @@ def evaluate_hires(records: DataFrame, departments: DataFrame, jobs: DataFrame)
 
 def evaluate_dimension(records: DataFrame, table: str) -> DataFrame:
     """Outcome and record-level abort cause of each department or job record."""
-    value = rc.field(F.col("record"), DIMENSION_NAME[table])
-    missing = value.isNull()
-    text = rc.as_text(value)
-    cause = (F.when(~missing & ~rc.is_text(value), "name_not_text")
-             .when(~missing & (F.char_length(text) > NAME_LIMIT), "name_too_long"))
-    return records.select(
+    key = DIMENSION_NAME[table]
+    fields = rc.with_fields(records, [key])
+    value = rc.Field(key)
+    missing = ~value.present
+    cause = (F.when(~missing & ~value.is_text, "name_not_text")
+             .when(~missing & (F.char_length(value.text) > NAME_LIMIT), "name_too_long"))
+    return fields.select(
         "batch_id", "table_name", "arrived_at", "ordinal", "record",
         F.when(missing, "missing_field").when(cause.isNotNull(), "abort").otherwise("pass")
         .alias("outcome"),
-        cause.alias("abort_cause"), text.alias("name_text"),
+        cause.alias("abort_cause"), value.text.alias("name_text"),
         F.lit(None).cast("timestamp").alias("hire_instant"),
         F.lit(None).cast("long").alias("department_ref"),
         F.lit(None).cast("long").alias("job_ref"))
@@ -221,12 +223,16 @@ def resolve_dimension_batches(evaluated: DataFrame, stored: DataFrame,
                .join(local, "batch_id").withColumn("_key", batch_order()))
     names = (evaluated.where((F.col("outcome") == "pass") & F.col("name_text").isNotNull())
              .select("batch_id", "name_text").distinct())
-    has_names = names.select("batch_id").distinct().withColumn("_has", F.lit(True))
-    status = (batches.join(has_names, "batch_id", "left")
+    live = names.join(local.where(~F.col("aborted")).select("batch_id"), "batch_id", "left_semi")
+    shared = (live.groupBy("name_text").agg(F.count(F.lit(1)).alias("_batches"))
+              .where("_batches > 1").select("name_text"))
+    contested = (live.join(shared, "name_text", "left_semi").select("batch_id").distinct()
+                 .withColumn("_contested", F.lit(True)))
+    status = (batches.join(contested, "batch_id", "left")
               .select("batch_id", "_key",
                       F.when(F.col("aborted"), "aborted")
-                      .when(F.col("_has").isNull(), "inserted").alias("status")))
-    status = status.checkpoint()
+                      .when(F.col("_contested").isNull(), "inserted").alias("status")))
+    status = materialize(status)
     rounds = 0
     while status.where(F.col("status").isNull()).limit(1).count() > 0:
         rounds += 1
@@ -245,8 +251,8 @@ def resolve_dimension_batches(evaluated: DataFrame, stored: DataFrame,
                   .select("batch_id", "_key",
                           F.when(F.col("status").isNotNull(), F.col("status"))
                           .when(F.col("_blocked"), "aborted")
-                          .when(F.col("_first"), "inserted").alias("status"))
-                  .checkpoint())
+                          .when(F.col("_first"), "inserted").alias("status")))
+        status = materialize(status)
     return status.select("batch_id", (F.col("status") == "aborted").alias("aborted"))
 
 
@@ -269,11 +275,12 @@ def apply_in_order(records: DataFrame, departments: DataFrame, jobs: DataFrame,
         inserted = number_records(final.where(F.col("outcome") == "inserted"), start)
         rest = final.where(F.col("outcome") != "inserted").withColumn(
             "id", F.lit(None).cast("long"))
-        dims_out[table] = inserted.unionByName(rest)
+        dims_out[table] = materialize(inserted.unionByName(rest))
+        new_ids = dims_out[table].where(F.col("outcome") == "inserted")
         dim_avail[table] = dimension_availability(dim).unionByName(
-            inserted.select(F.col("id"), batch_order().alias("_avail")))
-    ev = evaluate_hires(split_records(records, "hired_employees"),
-                        dim_avail["departments"], dim_avail["jobs"])
+            new_ids.select(F.col("id"), batch_order().alias("_avail")))
+    ev = materialize(evaluate_hires(split_records(records, "hired_employees"),
+                                    dim_avail["departments"], dim_avail["jobs"]))
     final = finalize(ev, verdicts(ev))
     start = next_id(hires, SPECS["hired_employees"].start_id).scalar()
     inserted = number_records(final.where(F.col("outcome") == "inserted"), start)

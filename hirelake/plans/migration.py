@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from hirelake.functions import text as tx
 from hirelake.functions import timestamps as ts
 from hirelake.operators.checks import csv_value_problems
+from hirelake.operators.partitioning import materialize, spread_small
 from hirelake.sources.csv_drops import parse_lines
 from hirelake.sources.sinks import write_reject_log
 from hirelake.specs import DIMENSION_NAME, SPECS, TABLE_ORDER, TableSpec
@@ -57,15 +58,14 @@ def _complete(spec: TableSpec):
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.column_names])
 
 
-def line_counts(lines: DataFrame, spec: TableSpec) -> DataFrame:
+def line_counts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """One row: all lines, empty lines, complete rows and rows with a missing value."""
-    every = parse_lines(lines, spec, keep_empty=True)
-    empty = F.col("line") == ""
-    return every.agg(
-        F.count(F.lit(1)).cast("long").alias("lines"),
-        F.count_if(empty).cast("long").alias("empty"),
-        F.count_if(~empty & _complete(spec)).cast("long").alias("accepted"),
-        F.count_if(~empty & ~_complete(spec)).cast("long").alias("rejected"))
+    totals = lines.agg(F.count(F.lit(1)).cast("long").alias("lines"),
+                       F.count_if(F.col("line") == "").cast("long").alias("empty"))
+    split = parsed.agg(F.count_if(F.col("_complete")).cast("long").alias("accepted"),
+                       F.count_if(~F.col("_complete")).cast("long").alias("rejected"))
+    return totals.select("lines", "empty", split.select("accepted").scalar().alias("accepted"),
+                         split.select("rejected").scalar().alias("rejected"))
 
 
 def migration_checks(parsed: dict[str, DataFrame], store: TableStore) -> dict[str, DataFrame]:
@@ -75,7 +75,7 @@ def migration_checks(parsed: dict[str, DataFrame], store: TableStore) -> dict[st
     for table in TABLE_ORDER:
         spec = SPECS[table]
         p = parsed[table]
-        accepted = p.where(_complete(spec))
+        accepted = p.where(F.col("_complete"))
         problems = csv_value_problems(p, spec)
         checks[f"{table}:values"] = problems
         typed[table] = typed_rows(accepted, spec)
@@ -106,29 +106,34 @@ def failed_checks(checks: dict[str, DataFrame]) -> list[str]:
     return sorted(r["check"] for r in probes.collect())
 
 
+def prepare_drop(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Parse a drop once: text fields, completeness and value problems, materialised."""
+    parsed = parse_lines(spread_small(lines), spec)
+    return materialize(parsed.withColumn("_complete", _complete(spec)))
+
+
 def migrate_csv(store: TableStore, drops: dict[str, DataFrame], reject_root: str
                 ) -> MigrationResult:
     """Load the drops (``{table: DataFrame(line_no, line)}``) into ``store``, all or nothing."""
-    parsed = {t: parse_lines(drops[t], SPECS[t]) for t in TABLE_ORDER}
+    parsed = {t: prepare_drop(drops[t], SPECS[t]) for t in TABLE_ORDER}
     for table in TABLE_ORDER:
-        spec = SPECS[table]
-        rejected = parsed[table].where(~_complete(spec)).select(
+        rejected = parsed[table].where(~F.col("_complete")).select(
             "line_no", "line", F.lit("null_value").alias("reason"))
         write_reject_log(store.spark, rejected, f"{reject_root.rstrip('/')}/{table}")
     found = failed_checks(migration_checks(parsed, store))
     aborted = bool(found)
     if not aborted:
         for table in TABLE_ORDER:
-            accepted = parsed[table].where(_complete(SPECS[table]))
+            accepted = parsed[table].where(F.col("_complete"))
             store.append(table, typed_rows(accepted, SPECS[table]))
     outcomes = reduce(DataFrame.unionByName, [
         parsed[t].select(
             F.lit(t).alias("file"), "line_no",
-            F.when(~_complete(SPECS[t]), F.lit("null_value"))
+            F.when(~F.col("_complete"), F.lit("null_value"))
             .when(F.lit(aborted), F.lit("aborted")).otherwise(F.lit("loaded")).alias("outcome"))
         for t in TABLE_ORDER])
     summary = reduce(DataFrame.unionByName, [
-        line_counts(drops[t], SPECS[t]).select(
+        line_counts(drops[t], parsed[t]).select(
             F.lit(t).alias("file"), "lines", "empty",
             F.when(F.lit(aborted), F.lit(0)).otherwise(F.col("accepted")).cast("long")
             .alias("loaded"),
