@@ -68,6 +68,12 @@ def quarter_chart_data(spark: SparkSession, root: str, year: int = DEFAULT_YEAR)
     return rp.quarter_chart_data(hires_by_quarter(spark, root, year))
 
 
+def quarter_chart_error_bars(spark: SparkSession, root: str,
+                             year: int = DEFAULT_YEAR) -> DataFrame:
+    """A 95% interval around each bar of the quarterly chart."""
+    return rp.quarter_chart_error_bars(hires_by_quarter(spark, root, year))
+
+
 def above_average_chart_data(spark: SparkSession, root: str,
                              year: int = DEFAULT_YEAR) -> DataFrame:
     """Bars and mean line of the above-average chart."""

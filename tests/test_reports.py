@@ -98,3 +98,17 @@ def test_positions_do_not_depend_on_bucket_width(spark):
     by_key = {(r["g"], r["k"]): r["position"] for r in large}
     assert all(by_key[(r["g"], r["k"])] == r["position"] for r in small)
     assert sorted(by_key.values()) == list(range(1, 5001))
+
+
+def test_error_bars_bracket_each_bar(spark, run_dir):
+    h, d, j = _star(spark, run_dir)
+    report = rp.hires_by_quarter(h, d, j, 2021)
+    bars = rp.quarter_chart_error_bars(report).collect()
+    heights = {(r["quarter"], r["department"]): r["hires"]
+               for r in rp.quarter_chart_data(report).collect()}
+    assert {(r["quarter"], r["department"]): r["hires"] for r in bars} == heights
+    for r in bars:
+        assert 0 <= r["low"] <= r["hires"] <= r["high"]
+    eng_q1 = [r for r in bars if r["department"] == "Engineering" and r["quarter"] == "q1"][0]
+    # Engineering has three jobs with q1 counts 0, 2, 0: s = 1.1547, sqrt(3) * s = 2.
+    assert abs(eng_q1["high"] - (2 + 1.959963984540054 * 2)) < 1e-9
