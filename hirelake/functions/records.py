@@ -70,11 +70,12 @@ def reduce_to_keys(record: Column, keys: list[str]) -> Column:
 def with_fields(df: DataFrame, keys: list[str], record: str = "record") -> DataFrame:
     """Add ``_v_<key>`` (the value as a variant) and ``_t_<key>`` (its JSON type) per key.
 
-    Two separate projections, so each lookup and each type test runs once per row, however
-    often later expressions use them.
+    Each lookup and each type test runs once per row, however often later expressions use
+    them (see :mod:`hirelake.functions.evaluation`).
     """
-    looked = df.select("*", *[field(F.col(record), k).alias(f"_v_{k}") for k in keys])
-    return looked.select("*", *[json_type(F.col(f"_v_{k}")).alias(f"_t_{k}") for k in keys])
+    from hirelake.functions.evaluation import extend_once
+    looked = extend_once(df, *[field(F.col(record), k).alias(f"_v_{k}") for k in keys])
+    return extend_once(looked, *[json_type(F.col(f"_v_{k}")).alias(f"_t_{k}") for k in keys])
 
 
 class Field:

@@ -57,17 +57,22 @@ def missing_to_null(value: Column, tokens: tuple[str, ...] = MISSING_TOKENS) ->
 
 
 def integer_text_value(text: Column) -> Column:
-    """The integer that ``text`` spells as a decimal(38,0), or null when it is not integer text."""
-    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
+    """The integer that ``text`` spells as a decimal(38,0), or null when it is not integer text.
+
+    One regular expression checks the form; the digits before the point are then cast, which
+    is exact because the fraction can only be zeros.
+    """
+    digits = F.substring_index(text, ".", 1)
     return F.when(text.rlike(INTEGER_TEXT_PATTERN), digits.try_cast("decimal(38,0)"))
 
 
 def integer_text_problem(text: Column) -> Column:
     """not_integer, out_of_range (beyond 64 bits) or null for a valid integer field."""
-    value = integer_text_value(text)
+    form_ok = text.rlike(INTEGER_TEXT_PATTERN)
+    value = F.substring_index(text, ".", 1).try_cast("decimal(38,0)")
     in_range = (value >= F.lit(LONG_MIN).cast("decimal(38,0)")) & (
         value <= F.lit(LONG_MAX).cast("decimal(38,0)"))
-    return (F.when(~text.rlike(INTEGER_TEXT_PATTERN), F.lit("not_integer"))
+    return (F.when(~form_ok, F.lit("not_integer"))
             .when(value.isNull() | ~in_range, F.lit("out_of_range")))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hirelake.functions import records as rc
 from hirelake.functions import text as tx
 from hirelake.functions import timestamps as ts
+from hirelake.functions.evaluation import extend_once
 from hirelake.operators.inserts import HIRE_KEYS, REQUIRED_KEYS
 from hirelake.specs import DIMENSION_NAME, NAME_LIMIT, SPECS, TableSpec
 
@@ -32,8 +33,8 @@ def null_row_split(parsed: DataFrame, spec: TableSpec) -> DataFrame:
                          F.when(~ok, F.lit("null_value")).alias("reason"))
 
 
-def csv_value_problems(parsed: DataFrame, spec: TableSpec) -> DataFrame:
-    """(line_no, column_name, problem) for complete lines' values that would abort a load.
+def value_problems(spec: TableSpec) -> Column:
+    """Array of (column_name, problem) for one parsed row's values that would abort a load.
 
     Integer columns must spell an integer (12.0 is 12) within 64 bits; times must follow the
     insert grammar widened to 1-6 fraction digits; text must be at most 255 code points.
@@ -49,11 +50,21 @@ def csv_value_problems(parsed: DataFrame, spec: TableSpec) -> DataFrame:
             limit = spec.max_length.get(column, NAME_LIMIT)
             problem = F.when(tx.code_points(value) > limit, F.lit("too_long"))
         checks.append(F.struct(F.lit(column).alias("column_name"), problem.alias("problem")))
+    return F.filter(F.array(*checks), lambda c: c["problem"].isNotNull())
+
+
+def csv_value_problems(parsed: DataFrame, spec: TableSpec, problems: str | None = None
+                       ) -> DataFrame:
+    """(line_no, column_name, problem) for complete lines' values that would abort a load, and
+    one row with column_name null and problem too_many_fields per line with extra fields.
+
+    ``problems`` names a column already holding :func:`value_problems` of each row.
+    """
     width = len(spec.column_names)
     clean = parsed.where(_complete(spec) & (F.col("field_count") <= width))
-    per_value = (clean.select("line_no", F.explode(F.array(*checks)).alias("_c"))
-                 .select("line_no", "_c.column_name", "_c.problem")
-                 .where(F.col("problem").isNotNull()))
+    found = F.col(problems) if problems else value_problems(spec)
+    per_value = (clean.select("line_no", F.explode(found).alias("_c"))
+                 .select("line_no", "_c.column_name", "_c.problem"))
     too_many = parsed.where(F.col("field_count") > width).select(
         "line_no", F.lit(None).cast("string").alias("column_name"),
         F.lit("too_many_fields").alias("problem"))
@@ -80,15 +91,15 @@ def required_keys_split(records: DataFrame) -> DataFrame:
 
 def timestamp_split(records: DataFrame) -> DataFrame:
     """Hire records with a hire_datetime key: status ok, bad_timestamp or not_text."""
-    hires = records.where(F.col("table_name") == "hired_employees")
-    value = rc.field(F.col("record"), "hire_datetime")
-    text = rc.as_text(value)
-    instant = ts.parse_iso_instant(text)
-    status = (F.when(~rc.is_text(value), F.lit("not_text"))
-              .when(instant.isNull(), F.lit("bad_timestamp")).otherwise(F.lit("ok")))
-    return hires.where(value.isNotNull()).select(
-        "batch_id", "ordinal", status.alias("status"),
-        F.when(status == "ok", instant).alias("hire_datetime"))
+    hires = rc.with_fields(records.where(F.col("table_name") == "hired_employees"),
+                           ["hire_datetime"])
+    value = rc.Field("hire_datetime")
+    parsed = extend_once(hires.where(value.present),
+                         ts.parse_iso_instant(value.text).alias("_instant"))
+    status = (F.when(~value.is_text, F.lit("not_text"))
+              .when(F.col("_instant").isNull(), F.lit("bad_timestamp")).otherwise(F.lit("ok")))
+    return parsed.select("batch_id", "ordinal", status.alias("status"),
+                         F.col("_instant").alias("hire_datetime"))
 
 
 def foreign_key_split(records: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import records as rc
 from hirelake.functions import timestamps as ts
+from hirelake.functions.evaluation import evaluate_once
 from hirelake.operators.ordering import global_position
 from hirelake.operators.partitioning import materialize
 from hirelake.specs import DIMENSION_NAME, NAME_LIMIT, SPECS
@@ -83,8 +84,8 @@ def evaluate_hires(records: DataFrame, departments: DataFrame, jobs: DataFrame)
     fields = rc.with_fields(records, list(HIRE_KEYS))
     name, when_ = rc.Field("name"), rc.Field("hire_datetime")
     dep, job = rc.Field("department_id"), rc.Field("job_id")
-    staged = fields.select(
-        "batch_id", "table_name", "arrived_at", "ordinal", "record",
+    staged = evaluate_once(
+        fields, "batch_id", "table_name", "arrived_at", "ordinal", "record",
         (~_all([rc.Field(k).present for k in HIRE_KEYS])).alias("_missing"),
         when_.is_text.alias("_time_text"),
         ts.parse_iso_instant(when_.text).alias("hire_instant"),

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import text as tx
 from hirelake.functions import timestamps as ts
-from hirelake.operators.checks import csv_value_problems
+from hirelake.functions.evaluation import extend_once
+from hirelake.operators.checks import csv_value_problems, value_problems
 from hirelake.operators.partitioning import materialize, spread_small
 from hirelake.sources.csv_drops import parse_lines
 from hirelake.sources.sinks import write_reject_log
@@ -41,17 +42,23 @@ class MigrationResult:
     summary: DataFrame
 
 
-def typed_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Accepted text rows converted to the table's types (integers via decimal, times in UTC)."""
+def typed_values(spec: TableSpec) -> list:
+    """``_typed_<column>``: text converted to the column's type (integers via decimal, UTC)."""
     cols = []
     for c, t in spec.columns:
         if t.typeName() == "long":
-            cols.append(tx.integer_text_value(F.col(c)).cast("long").alias(c))
+            value = tx.integer_text_value(F.col(c)).try_cast("long")
         elif t.typeName() == "timestamp":
-            cols.append(ts.parse_iso_instant(F.col(c), wide_fraction=True).alias(c))
+            value = ts.parse_iso_instant(F.col(c), wide_fraction=True)
         else:
-            cols.append(F.col(c).alias(c))
-    return parsed.select(cols)
+            value = F.col(c)
+        cols.append(value.alias(f"_typed_{c}"))
+    return cols
+
+
+def typed_rows(prepared: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows of a prepared drop in the table's columns and types."""
+    return prepared.select([F.col(f"_typed_{c}").alias(c) for c in spec.column_names])
 
 
 def _complete(spec: TableSpec):
@@ -76,7 +83,7 @@ def migration_checks(parsed: dict[str, DataFrame], store: TableStore) -> dict[st
         spec = SPECS[table]
         p = parsed[table]
         accepted = p.where(F.col("_complete"))
-        problems = csv_value_problems(p, spec)
+        problems = csv_value_problems(p, spec, problems="_problems")
         checks[f"{table}:values"] = problems
         typed[table] = typed_rows(accepted, spec)
         stored = store.read(table, spec.schema)
@@ -109,7 +116,9 @@ def failed_checks(checks: dict[str, DataFrame]) -> list[str]:
 def prepare_drop(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Parse a drop once: text fields, completeness and value problems, materialised."""
     parsed = parse_lines(spread_small(lines), spec)
-    return materialize(parsed.withColumn("_complete", _complete(spec)))
+    checked = extend_once(parsed, _complete(spec).alias("_complete"),
+                          value_problems(spec).alias("_problems"), *typed_values(spec))
+    return materialize(checked)
 
 
 def migrate_csv(store: TableStore, drops: dict[str, DataFrame], reject_root: str

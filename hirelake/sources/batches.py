@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import records as rc
+from hirelake.operators.partitioning import spread_rows, spread_small
 
 
 def earliest_deliveries(batches: DataFrame) -> DataFrame:
@@ -29,26 +30,36 @@ def envelopes(batches: DataFrame) -> DataFrame:
     """Per batch_id: arrived_at, valid (a proper envelope), table_name, data (array of variant).
 
     table_name is the envelope's table string as given (not trimmed or case-folded), null for
-    bodies that are not valid envelopes, truncated ones included.
+    bodies that are not valid envelopes, truncated ones included. Bodies are parsed on the
+    spread log, before the earliest delivery of each batch_id is picked, so parsing runs in
+    many tasks however small the log.
     """
-    first = earliest_deliveries(batches)
-    parsed = first.select("batch_id", "arrived_at", F.try_parse_json("body").alias("_v"))
+    parsed = spread_small(batches).select(
+        "batch_id", "arrived_at", F.try_parse_json("body").alias("_v"))
     table = rc.field(F.col("_v"), "table")
     data = F.try_variant_get(F.col("_v"), "$.data", "array<variant>")
-    valid = rc.is_object(F.col("_v")) & rc.is_text(table) & data.isNotNull()
-    return parsed.select(
-        "batch_id", "arrived_at",
-        F.coalesce(valid, F.lit(False)).alias("valid"),
+    valid = F.coalesce(rc.is_object(F.col("_v")) & rc.is_text(table) & data.isNotNull(),
+                       F.lit(False))
+    shaped = parsed.select(
+        "batch_id", "arrived_at", valid.alias("valid"),
         F.when(valid, rc.as_text(table)).alias("table_name"),
         F.when(valid, data).alias("data"))
+    first = shaped.groupBy("batch_id").agg(
+        F.min_by(F.struct("arrived_at", "valid", "table_name", "data"), "arrived_at").alias("_e"))
+    return first.select("batch_id", "_e.arrived_at", "_e.valid", "_e.table_name", "_e.data")
 
 
 def json_batch_scan(batches: DataFrame) -> DataFrame:
-    """One row per record of every valid envelope: batch_id, table_name, ordinal, record."""
+    """One row per record of every valid envelope: batch_id, table_name, ordinal, record.
+
+    Records are spread round-robin after the explode, so a batch of thousands of records is
+    checked by many tasks.
+    """
     env = envelopes(batches).where("valid")
-    return env.select("batch_id", "table_name", "arrived_at",
-                      F.posexplode("data").alias("ordinal", "record")) \
+    records = env.select("batch_id", "table_name", "arrived_at",
+                         F.posexplode("data").alias("ordinal", "record")) \
         .select("batch_id", "table_name", F.col("ordinal").cast("int"), "record", "arrived_at")
+    return spread_rows(records)
 
 
 def redeliveries(batches: DataFrame) -> DataFrame:

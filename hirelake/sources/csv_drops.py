@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import text as tx
+from hirelake.functions.evaluation import evaluate_once
+from hirelake.operators.partitioning import spread_small
 from hirelake.specs import TableSpec
 
 
@@ -23,15 +25,16 @@ def parse_lines(lines: DataFrame, spec: TableSpec,
     With ``keep_empty`` empty lines stay, with every field null and a field_count of 0.
     """
     names = spec.column_names
-    source = lines if keep_empty else lines.where(F.col("line") != "")
-    parsed = (source
-              .select("line_no", "line",
-                      tx.csv_fields(F.col("line"), names).alias("_f"),
-                      F.when(F.col("line") == "", F.lit(0))
-                      .otherwise(tx.csv_field_count(F.col("line"))).alias("field_count")))
-    return parsed.select(
-        "line_no",
-        *[tx.missing_to_null(F.col(f"_f.{n}"), tokens).alias(n) for n in names],
+    source = spread_small(lines if keep_empty else lines.where(F.col("line") != ""))
+    split = evaluate_once(
+        source, "line_no", "line",
+        F.when(F.col("line") == "", F.lit(0))
+        .otherwise(tx.csv_field_count(F.col("line"))).alias("field_count"),
+        tx.csv_fields(F.col("line"), names).alias("_f"))
+    fields = evaluate_once(split, "line_no", "line", "field_count",
+                           *[F.col(f"_f.{n}").alias(n) for n in names])
+    return evaluate_once(
+        fields, "line_no", *[tx.missing_to_null(F.col(n), tokens).alias(n) for n in names],
         "field_count", "line")
 
 
