@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import records as rc
 from hirelake.functions import timestamps as ts
-from hirelake.functions.evaluation import evaluate_once
+from hirelake.functions.evaluation import evaluate_once, extend_once
 from hirelake.operators.ordering import global_position
 from hirelake.operators.partitioning import materialize
 from hirelake.specs import DIMENSION_NAME, NAME_LIMIT, SPECS
@@ -117,15 +117,21 @@ def evaluate_hires(records: DataFrame, departments: DataFrame, jobs: DataFrame)
         "department_ref", "job_ref")
 
 
-def evaluate_dimension(records: DataFrame, table: str) -> DataFrame:
-    """Outcome and record-level abort cause of each department or job record."""
-    key = DIMENSION_NAME[table]
-    fields = rc.with_fields(records, [key])
-    value = rc.Field(key)
+DIMENSION_TABLES = tuple(DIMENSION_NAME)
+
+
+def evaluate_dimensions(records: DataFrame) -> DataFrame:
+    """Outcome and record-level abort cause of every department and job record, in one pass."""
+    dims = records.where(F.col("table_name").isin(*DIMENSION_TABLES))
+    chosen = F.coalesce(*[F.when(F.col("table_name") == t, rc.field(F.col("record"), key))
+                          for t, key in DIMENSION_NAME.items()])
+    picked = extend_once(dims, chosen.alias("_v_name"))
+    picked = extend_once(picked, rc.json_type(F.col("_v_name")).alias("_t_name"))
+    value = rc.Field("name")
     missing = ~value.present
     cause = (F.when(~missing & ~value.is_text, "name_not_text")
              .when(~missing & (F.char_length(value.text) > NAME_LIMIT), "name_too_long"))
-    return fields.select(
+    return picked.select(
         "batch_id", "table_name", "arrived_at", "ordinal", "record",
         F.when(missing, "missing_field").when(cause.isNotNull(), "abort").otherwise("pass")
         .alias("outcome"),
@@ -135,6 +141,13 @@ def evaluate_dimension(records: DataFrame, table: str) -> DataFrame:
         F.lit(None).cast("long").alias("job_ref"))
 
 
+def stored_dimension_names(departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """(table_name, name) of every stored department and job name."""
+    return reduce(DataFrame.unionByName, [
+        dim.select(F.lit(t).alias("table_name"), F.col(DIMENSION_NAME[t]).alias("name"))
+        for t, dim in (("departments", departments), ("jobs", jobs))])
+
+
 def repeated_names(evaluated: DataFrame) -> DataFrame:
     """(batch_id, abort_cause) for dimension batches naming one passing value twice."""
     passing = evaluated.where((F.col("outcome") == "pass") & F.col("name_text").isNotNull())
@@ -144,10 +157,11 @@ def repeated_names(evaluated: DataFrame) -> DataFrame:
 
 
 def stored_names(evaluated: DataFrame, names: DataFrame) -> DataFrame:
-    """(batch_id, abort_cause) for dimension batches inserting a name already in ``names``."""
+    """(batch_id, abort_cause) for dimension batches inserting a name already in ``names``
+    (table_name, name) of their table."""
     passing = evaluated.where(F.col("outcome") == "pass")
-    hit = passing.join(names.select(F.col("name").alias("name_text")).distinct(),
-                       "name_text", "left_semi")
+    hit = passing.join(names.select("table_name", F.col("name").alias("name_text")).distinct(),
+                       ["table_name", "name_text"], "left_semi")
     return hit.select("batch_id", F.lit("stored_name").alias("abort_cause")).distinct()
 
 
@@ -184,15 +198,10 @@ def judge_alone(records: DataFrame, departments: DataFrame, jobs: DataFrame) ->
     dep_ids = dimension_availability(departments)
     job_ids = dimension_availability(jobs)
     hires = evaluate_hires(split_records(records, "hired_employees"), dep_ids, job_ids)
-    parts = [hires]
-    batch_causes = []
-    for table, dim in (("departments", departments), ("jobs", jobs)):
-        ev = evaluate_dimension(split_records(records, table), table)
-        parts.append(ev)
-        names = dim.select(F.col(DIMENSION_NAME[table]).alias("name"))
-        batch_causes += [repeated_names(ev), stored_names(ev, names)]
-    evaluated = reduce(DataFrame.unionByName, parts)
-    causes = reduce(DataFrame.unionByName, batch_causes)
+    dims = evaluate_dimensions(records)
+    names = stored_dimension_names(departments, jobs)
+    causes = repeated_names(dims).unionByName(stored_names(dims, names))
+    evaluated = hires.unionByName(dims)
     return finalize(evaluated, verdicts(evaluated, causes))
 
 
@@ -201,11 +210,13 @@ def next_id(table_df: DataFrame, start: int) -> DataFrame:
     return table_df.agg(F.coalesce(F.max("id") + 1, F.lit(start)).cast("long").alias("next_id"))
 
 
-def number_records(rows: DataFrame, start: Column) -> DataFrame:
-    """Consecutive ids from ``start`` in batch order, then ordinal (dense, no gaps)."""
+def number_records(rows: DataFrame, start: Column, per_table: bool = False) -> DataFrame:
+    """Consecutive ids from ``start`` in batch order, then ordinal (dense, no gaps); with
+    ``per_table`` the numbering restarts for each table_name."""
     keyed = rows.withColumn("_arr", F.col("arrived_at")).withColumn("_bid", F.col("batch_id"))
-    return global_position(keyed, ["_arr", "_bid"], "ordinal", name="id", start=start) \
-        .drop("_arr", "_bid")
+    parts = ["table_name"] if per_table else None
+    return global_position(keyed, ["_arr", "_bid"], "ordinal", name="id", start=start,
+                           partition_cols=parts).drop("_arr", "_bid")
 
 
 def resolve_dimension_batches(evaluated: DataFrame, stored: DataFrame,
@@ -223,11 +234,12 @@ def resolve_dimension_batches(evaluated: DataFrame, stored: DataFrame,
     batches = (evaluated.select("batch_id", "arrived_at").distinct()
                .join(local, "batch_id").withColumn("_key", batch_order()))
     names = (evaluated.where((F.col("outcome") == "pass") & F.col("name_text").isNotNull())
-             .select("batch_id", "name_text").distinct())
+             .select("batch_id", "table_name", "name_text").distinct())
     live = names.join(local.where(~F.col("aborted")).select("batch_id"), "batch_id", "left_semi")
-    shared = (live.groupBy("name_text").agg(F.count(F.lit(1)).alias("_batches"))
-              .where("_batches > 1").select("name_text"))
-    contested = (live.join(shared, "name_text", "left_semi").select("batch_id").distinct()
+    shared = (live.groupBy("table_name", "name_text").agg(F.count(F.lit(1)).alias("_batches"))
+              .where("_batches > 1").select("table_name", "name_text"))
+    contested = (live.join(shared, ["table_name", "name_text"], "left_semi")
+                 .select("batch_id").distinct()
                  .withColumn("_contested", F.lit(True)))
     status = (batches.join(contested, "batch_id", "left")
               .select("batch_id", "_key",
@@ -240,11 +252,12 @@ def resolve_dimension_batches(evaluated: DataFrame, stored: DataFrame,
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError("dimension batches did not settle")
         tagged = names.join(status, "batch_id")
-        per_name = tagged.groupBy("name_text").agg(
+        per_name = tagged.groupBy("table_name", "name_text").agg(
             F.min(F.when(F.col("status") == "inserted", F.col("_key"))).alias("_first_ins"),
             F.min(F.when(F.col("status").isNull() | (F.col("status") == "inserted"),
                          F.col("_key"))).alias("_first_live"))
-        open_rows = tagged.where(F.col("status").isNull()).join(per_name, "name_text")
+        open_rows = tagged.where(F.col("status").isNull()).join(
+            per_name, ["table_name", "name_text"])
         decided = open_rows.groupBy("batch_id").agg(
             F.max(F.col("_first_ins") < F.col("_key")).alias("_blocked"),
             F.min(F.col("_first_live") == F.col("_key")).alias("_first"))
@@ -265,29 +278,31 @@ def apply_in_order(records: DataFrame, departments: DataFrame, jobs: DataFrame,
     of inserted records. Dimension ids and names inserted by earlier batches count as stored
     for later ones; hire ids continue from the highest stored hire id.
     """
-    dims_out = {}
-    dim_avail = {}
-    for table, dim in (("departments", departments), ("jobs", jobs)):
-        ev = evaluate_dimension(split_records(records, table), table)
-        names = dim.select(F.col(DIMENSION_NAME[table]).alias("name"))
-        verdict = resolve_dimension_batches(ev, names)
-        final = finalize(ev, verdict)
-        start = next_id(dim, SPECS[table].start_id).scalar()
-        inserted = number_records(final.where(F.col("outcome") == "inserted"), start)
-        rest = final.where(F.col("outcome") != "inserted").withColumn(
-            "id", F.lit(None).cast("long"))
-        dims_out[table] = materialize(inserted.unionByName(rest))
-        new_ids = dims_out[table].where(F.col("outcome") == "inserted")
-        dim_avail[table] = dimension_availability(dim).unionByName(
-            new_ids.select(F.col("id"), batch_order().alias("_avail")))
+    dims = evaluate_dimensions(records)
+    verdict = resolve_dimension_batches(dims, stored_dimension_names(departments, jobs))
+    final_dims = finalize(dims, verdict)
+    starts = {t: next_id(dim, SPECS[t].start_id).scalar()
+              for t, dim in (("departments", departments), ("jobs", jobs))}
+    start = F.when(F.col("table_name") == "departments", starts["departments"]) \
+        .otherwise(starts["jobs"])
+    inserted_dims = number_records(final_dims.where(F.col("outcome") == "inserted"), start,
+                                   per_table=True)
+    rest_dims = final_dims.where(F.col("outcome") != "inserted").withColumn(
+        "id", F.lit(None).cast("long"))
+    dims_out = materialize(inserted_dims.unionByName(rest_dims))
+    new_ids = dims_out.where(F.col("outcome") == "inserted")
+    dim_avail = {
+        t: dimension_availability(dim).unionByName(
+            new_ids.where(F.col("table_name") == t).select(F.col("id"),
+                                                           batch_order().alias("_avail")))
+        for t, dim in (("departments", departments), ("jobs", jobs))}
     ev = materialize(evaluate_hires(split_records(records, "hired_employees"),
                                     dim_avail["departments"], dim_avail["jobs"]))
     final = finalize(ev, verdicts(ev))
     start = next_id(hires, SPECS["hired_employees"].start_id).scalar()
     inserted = number_records(final.where(F.col("outcome") == "inserted"), start)
     rest = final.where(F.col("outcome") != "inserted").withColumn("id", F.lit(None).cast("long"))
-    return reduce(DataFrame.unionByName,
-                  [inserted, rest, dims_out["departments"], dims_out["jobs"]])
+    return reduce(DataFrame.unionByName, [inserted, rest, dims_out])
 
 
 def envelope_failures(envelopes: DataFrame) -> DataFrame:
