@@ -112,3 +112,16 @@ def test_error_bars_bracket_each_bar(spark, run_dir):
     eng_q1 = [r for r in bars if r["department"] == "Engineering" and r["quarter"] == "q1"][0]
     # Engineering has three jobs with q1 counts 0, 2, 0: s = 1.1547, sqrt(3) * s = 2.
     assert abs(eng_q1["high"] - (2 + 1.959963984540054 * 2)) < 1e-9
+
+
+def test_two_level_offsets_equal_single_task_offsets(spark):
+    from hirelake.operators.ordering import global_position
+    df = spark.range(0, 3000).selectExpr("id % 3 as t", "id % 11 as g", "id * 7 as k")
+    one = global_position(df, ["g"], "k", bucket_width=40, partition_cols=["t"]).collect()
+    two = global_position(df, ["g"], "k", bucket_width=40, partition_cols=["t"],
+                          single_task_buckets=0).collect()
+    assert sorted(tuple(r) for r in one) == sorted(tuple(r) for r in two)
+    per_t = {}
+    for r in two:
+        per_t.setdefault(r["t"], []).append(r["position"])
+    assert all(sorted(v) == list(range(1, 1001)) for v in per_t.values())
