@@ -129,3 +129,35 @@ def test_job_drop_counts(spark, run_dir):
     assert (summary["jobs"]["lines"], summary["jobs"]["empty"], summary["jobs"]["loaded"],
             summary["jobs"]["rejected"]) == (5, 1, 3, 1)
     assert result.outcomes.where(F.col("file") == "jobs").count() == 4
+
+
+def test_parse_matches_python_csv_on_random_lines(spark):
+    import csv
+    import io
+    import random
+    from hirelake.functions.text import MISSING_TOKENS
+    rng = random.Random(3)
+    # Made-up field values: text with commas, quotes and spaces, tokens and empty fields.
+    pieces = ["Ann", "B, C", 'say "hi"', " lead", "trail ", "", "NA", "null", "Null", "é",
+              "12", "12.0", '"', ",", "a  b"]
+    rendered = []
+    for _ in range(400):
+        width = rng.choice([1, 2, 4, 5, 5, 5, 6])
+        fields = [rng.choice(pieces) for _ in range(width)]
+        buf = io.StringIO()
+        quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(buf, quoting=quoting, lineterminator="").writerow(fields)
+        rendered.append(buf.getvalue())
+    spec = SPECS["hired_employees"]
+    parsed = {r["line_no"]: r for r in cd.parse_lines(lines(spark, "\n".join(rendered)), spec)
+              .collect()}
+    for i, text in enumerate(rendered, start=1):
+        if text == "":
+            assert i not in parsed
+            continue
+        want = next(csv.reader([text]))
+        row = parsed[i]
+        assert row["field_count"] == len(want), text
+        padded = (want + [None] * 5)[:5]
+        expect = [None if v is None or v == "" or v in MISSING_TOKENS else v for v in padded]
+        assert [row[c] for c in spec.column_names] == expect, text
