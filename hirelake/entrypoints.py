@@ -20,7 +20,6 @@ from hirelake.plans import backup as bk
 from hirelake.plans import loading as ld
 from hirelake.plans import migration as mg
 from hirelake.session import new_run_folder
-from hirelake.sources import avro
 from hirelake.sources import csv_drops as cd
 from hirelake.sources import sinks
 from hirelake.sources.batches import json_batch_scan as scan_batches
@@ -420,5 +419,3 @@ def streaming_hires_by_quarter(spark: SparkSession, root: str,
     """The quarterly report kept current while the insert stream applies batches."""
     return _run_stream(spark, root).report(year)
 
-
-__all__ = ["avro"]

@@ -109,6 +109,3 @@ class Field:
     def long(self) -> Column:
         return F.when(self.is_integer, F.variant_get(self.value, "$", "bigint"))
 
-
-def drop_fields(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.drop(*[f"_v_{k}" for k in keys], *[f"_t_{k}" for k in keys])

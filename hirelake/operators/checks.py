@@ -16,7 +16,7 @@ from hirelake.functions import records as rc
 from hirelake.functions import text as tx
 from hirelake.functions import timestamps as ts
 from hirelake.functions.evaluation import extend_once
-from hirelake.operators.inserts import HIRE_KEYS, REQUIRED_KEYS
+from hirelake.operators.inserts import REQUIRED_KEYS
 from hirelake.specs import DIMENSION_NAME, NAME_LIMIT, SPECS, TableSpec
 
 # CSV ---------------------------------------------------------------------------------------
@@ -212,7 +212,3 @@ def project_columns(records: DataFrame) -> DataFrame:
         for t, s in SPECS.items()])
     return known.select("batch_id", "ordinal", reduced.alias("record"))
 
-
-__all__ = ["HIRE_KEYS", "column_constraint_check", "csv_value_problems", "foreign_key_split",
-           "null_row_split", "project_columns", "required_keys_split", "timestamp_split",
-           "unique_key_check"]

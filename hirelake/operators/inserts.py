@@ -45,11 +45,6 @@ REQUIRED_KEYS = {
     "jobs": ["job"],
 }
 
-# Columns every evaluated record carries.
-EVALUATED_COLUMNS = ["batch_id", "table_name", "arrived_at", "ordinal", "record", "outcome",
-                     "abort_cause", "name_text", "hire_instant", "department_ref", "job_ref"]
-
-
 def batch_order(prefix: str = "") -> Column:
     """Order of application: earliest delivery time, then batch_id."""
     return F.struct(F.col(f"{prefix}arrived_at").alias("arrived_at"),

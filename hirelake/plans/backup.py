@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hirelake.functions import text as tx
 from hirelake.operators import changes as ch
 from hirelake.sources import avro
-from hirelake.specs import (DIMENSION_NAME, SPECS, TABLE_ORDER, LoadAborted, spec_for)
+from hirelake.specs import SPECS, TABLE_ORDER, LoadAborted, spec_for
 from hirelake.storage import CommitFolder, TableStore
 
 BACKUP_RESULT_SCHEMA = "table_name string, status string, rows bigint"
@@ -141,7 +141,3 @@ def cascade_delete(store: TableStore, departments: Column | None = None,
     store.replace("departments", ch.delete_keys(deps, gone_d))
     return store.read("hired_employees", SPECS["hired_employees"].schema)
 
-
-__all__ = ["DIMENSION_NAME", "append_from_backup", "backup_tables", "cascade_delete",
-           "read_backup", "restore_from_backup", "restore_from_rows", "restore_tables",
-           "write_backup"]
