@@ -51,18 +51,23 @@ def csv_scan(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file as ``(line_no, line)``, numbering lines in file order.
+    """CSV files as ``(file, line_no, line)``, numbering each file's lines from 1 in order.
 
     Spark splits a large file across tasks; line numbers come from each split's byte offset and
-    the row order inside the split, then a distributed prefix count over the splits.
+    the row order inside the split, then a distributed prefix count per file.
     """
     from hirelake.operators.ordering import global_position
 
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("_file"),
+                   F.col("_metadata.file_path").alias("file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_row")))
     raw = raw.withColumn("line", F.regexp_replace("line", "\r$", ""))
-    numbered = global_position(raw, ["_file", "_block"], "_row", name="line_no")
-    return numbered.select("line_no", "line")
+    numbered = global_position(raw, ["_block"], "_row", name="line_no", partition_cols=["file"])
+    return numbered.select("file", "line_no", "line")
+
+
+def drops_from_files(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """``{table: (line_no, line)}`` for the CSV file of each table, ready for a migration."""
+    return {t: read_text_lines(spark, p).select("line_no", "line") for t, p in paths.items()}

@@ -161,3 +161,25 @@ def test_parse_matches_python_csv_on_random_lines(spark):
         padded = (want + [None] * 5)[:5]
         expect = [None if v is None or v == "" or v in MISSING_TOKENS else v for v in padded]
         assert [row[c] for c in spec.column_names] == expect, text
+
+
+def test_csv_files_load_like_line_tables(spark, run_dir):
+    import os
+    from tests.conftest import DEPARTMENT_CSV, JOB_CSV, HIRE_CSV
+    os.makedirs(f"{run_dir}/drops")
+    paths = {}
+    for name, text in (("departments", DEPARTMENT_CSV), ("jobs", JOB_CSV),
+                       ("hired_employees", HIRE_CSV)):
+        paths[name] = f"{run_dir}/drops/{name}.csv"
+        with open(paths[name], "w", encoding="utf-8") as f:
+            f.write(text.replace("\n", "\r\n") + "\r\n")
+    numbered = cd.read_text_lines(spark, f"{run_dir}/drops").collect()
+    per_file = {}
+    for r in numbered:
+        per_file.setdefault(os.path.basename(r["file"]), []).append((r["line_no"], r["line"]))
+    assert sorted(per_file["jobs.csv"]) == [(1, "1,Analyst"), (2, "2,Developer"), (3, "3,Manager")]
+    assert sorted(per_file["hired_employees.csv"])[5][1] == HIRE_CSV.split("\n")[5]
+    store = empty_store(spark, run_dir)
+    result = migrate_csv(store, cd.drops_from_files(spark, paths), f"{run_dir}/rejects")
+    assert not result.aborted
+    assert ids(table(store, "hired_employees")) == list(range(1, 12))
