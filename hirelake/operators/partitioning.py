@@ -47,4 +47,6 @@ def materialize(df: DataFrame) -> DataFrame:
     The checkpoint lives in the shared folder named by ``spark.checkpoint.dir``, so it survives
     lost executors; later steps read it instead of recomputing the parse.
     """
+    from hirelake.session import work_root
+    work_root(df.sparkSession)
     return df.checkpoint(eager=True)
