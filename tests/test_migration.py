@@ -183,3 +183,13 @@ def test_csv_files_load_like_line_tables(spark, run_dir):
     result = migrate_csv(store, cd.drops_from_files(spark, paths), f"{run_dir}/rejects")
     assert not result.aborted
     assert ids(table(store, "hired_employees")) == list(range(1, 12))
+
+
+def test_reject_log_writes_nothing_without_rejects(spark, run_dir):
+    from hirelake.sources.sinks import write_reject_log
+    from hirelake.storage import CommitFolder
+    clean = lines(spark, "1,A,2021-01-01,1,1").select(
+        "line_no", "line", F.lit("null_value").alias("reason")).where("false")
+    assert write_reject_log(spark, clean, f"{run_dir}/log") is False
+    assert CommitFolder(spark, f"{run_dir}/log").commits() == []
+    assert read_reject_log(spark, f"{run_dir}/log").count() == 0

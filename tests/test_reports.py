@@ -125,3 +125,32 @@ def test_two_level_offsets_equal_single_task_offsets(spark):
     for r in two:
         per_t.setdefault(r["t"], []).append(r["position"])
     assert all(sorted(v) == list(range(1, 1001)) for v in per_t.values())
+
+
+def test_label_matches_exact_half_even_rounding(spark):
+    from fractions import Fraction
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from pyspark.sql import functions as F
+
+    from hirelake.functions.text import two_decimal_label
+
+    def exact(total, n):
+        hundredths = Fraction(total * 100, n)
+        low = hundredths.numerator // hundredths.denominator
+        rest = hundredths - low
+        if rest > Fraction(1, 2) or (rest == Fraction(1, 2) and low % 2 == 1):
+            low += 1
+        return f"Avg Hires: {low // 100}.{low % 100:02d}"
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.tuples(st.integers(0, 10 ** 12), st.integers(1, 10 ** 6)),
+                    min_size=1, max_size=200))
+    def check(pairs):
+        df = spark.createDataFrame(pairs, "total long, n long")
+        got = [r[0] for r in df.select(two_decimal_label("Avg Hires: ", F.col("total"),
+                                                         F.col("n"))).collect()]
+        assert got == [exact(t, n) for t, n in pairs]
+
+    check()
