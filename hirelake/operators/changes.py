@@ -85,7 +85,7 @@ def multiples_of(n: int) -> Column:
     return F.pmod(F.col("id"), F.lit(n)) == 0
 
 
-# Reference SQL (DuckDB dialect) for the next free id of each stored table.
+# DuckDB SQL for the next free id of each stored table.
 NEXT_ID_SQL = """
 SELECT 'departments' AS table_name, CAST(coalesce(max(id) + 1, 13) AS BIGINT) AS next_id
 FROM departments

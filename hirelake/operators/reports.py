@@ -259,7 +259,7 @@ def quarter_chart_error_bars(report: DataFrame, z: float = Z_95) -> DataFrame:
                        (F.col("hires") + half).alias("high"))
 
 
-# Reference SQL (DuckDB dialect) stating what the reports above return, over views named after
+# DuckDB SQL stating what the reports above return, over views named after
 # the tables. Each fixes the default year 2021 and evaluates periods in UTC.
 
 _IN_2021 = ("h.hire_datetime >= TIMESTAMPTZ '2021-01-01 00:00:00+00' "

@@ -75,7 +75,7 @@ def redeliveries(batches: DataFrame) -> DataFrame:
             .where(F.col("deliveries") > 1))
 
 
-# Reference SQL (DuckDB dialect) for batches delivered more than once.
+# DuckDB SQL for batches delivered more than once.
 REDELIVERED_BATCHES_SQL = """
 SELECT batch_id, CAST(count(*) AS BIGINT) AS deliveries,
        min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at,

@@ -36,7 +36,7 @@ def _utc(values):
     return [None if v is None else v.replace(tzinfo=UTC) for v in values]
 
 
-def _reference_parse(text, wide=False):
+def _brute_force_parse(text, wide=False):
     """Brute-force reading of the grammar, group by group, in plain Python."""
     import re
     frac = r"\d{1,6}" if wide else r"\d{3}|\d{6}"
@@ -109,7 +109,7 @@ def test_parse_matches_brute_force_on_mutated_text(spark, wide):
             texts.add("".join(chars))
     texts = sorted(texts)
     got = _parse_all(spark, texts, wide, micros=True)
-    want = [_reference_parse(t, wide) for t in texts]
+    want = [_brute_force_parse(t, wide) for t in texts]
     assert got == want
 
 
