@@ -14,18 +14,6 @@ from hirelake.functions import records as rc
 from hirelake.operators.partitioning import spread_rows, spread_small
 
 
-def earliest_deliveries(batches: DataFrame) -> DataFrame:
-    """One row per batch_id: its earliest arrived_at and that delivery's body.
-
-    A two-column aggregate with partial aggregation, so a batch delivered many times costs no
-    more than one row per task before the shuffle.
-    """
-    return (batches.groupBy("batch_id")
-            .agg(F.min_by(F.struct("arrived_at", "body"), "arrived_at").alias("_d"))
-            .select("batch_id", F.col("_d.arrived_at").alias("arrived_at"),
-                    F.col("_d.body").alias("body")))
-
-
 def envelopes(batches: DataFrame) -> DataFrame:
     """Per batch_id: arrived_at, valid (a proper envelope), table_name, data (array of variant).
 
