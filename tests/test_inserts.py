@@ -204,3 +204,18 @@ def test_redeliveries(spark):
     assert len(r) == 1 and r[0]["deliveries"] == 3 and r[0]["same_body"] is True
     scanned = json_batch_scan(first.unionByName(again))
     assert scanned.count() == 2
+
+
+def test_in_order_application_writes_one_summary_per_batch(spark, run_dir):
+    store = loaded_store(spark, run_dir)
+    batches = log(spark, env("hired_employees", [VALID, {"name": "x"}]), env("jobs", []),
+                  env("Jobs", [{"job": "Cook"}]), "not json")
+    batches = batches.unionByName(batches.where("batch_id = 1"))
+    ld.apply_batches(store, batches)
+    got = {r["batch_id"]: r for r in ld.applied_summaries(store).collect()}
+    assert sorted(got) == [1, 2, 3, 4]
+    assert (got[1]["inserted"], got[1]["rejected"], got[1]["message"]) == (
+        1, 1, "1 records inserted into hired_employees")
+    assert got[2]["success"] is False and got[2]["message"] == "0 records inserted into jobs"
+    assert got[3]["aborted"] and got[3]["table_name"] == "Jobs"
+    assert got[4]["aborted"] and got[4]["table_name"] is None
