@@ -69,3 +69,18 @@ def test_stream_matches_in_order_application(spark, root):
     stream = ep.continuous_insert(spark, root).collect()
     batch = ep.insert_all_batches(spark, root).collect()
     assert sorted(tuple(r) for r in stream) == sorted(tuple(r) for r in batch)
+
+
+def test_streaming_report_equals_report_after_batches(spark, root):
+    from hirelake.operators import reports as rp
+    from hirelake.plans import loading as ld
+    streamed = ep.streaming_hires_by_quarter(spark, root).collect()
+    store = ep.open_store(spark, root, "report-check")
+    ld.apply_batches(store, read_raw(spark, root, "insert_batches"))
+    tables = {t: store.read(t, SPECS[t].schema) for t in SPECS}
+    direct = rp.hires_by_quarter(tables["hired_employees"], tables["departments"],
+                                 tables["jobs"], 2021).collect()
+    assert sorted(tuple(r) for r in streamed) == sorted(tuple(r) for r in direct)
+    before = ep.hires_by_quarter(spark, root).collect()
+    assert sum(r["q1"] + r["q2"] + r["q3"] + r["q4"] for r in direct) >= sum(
+        r["q1"] + r["q2"] + r["q3"] + r["q4"] for r in before)
