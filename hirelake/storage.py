@@ -20,6 +20,7 @@ One writer per table is assumed; concurrent writers need a table format with a t
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,22 @@ class Commit:
     path: str
 
 
+@contextmanager
+def _timestamps_as_micros(spark: SparkSession):
+    """Write Parquet timestamps as TIMESTAMP_MICROS for the duration of a write.
+
+    Spark's default INT96 carries no usable min/max statistics, so time-range filters could not
+    skip row groups of the written files.
+    """
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class FileSystem:
     """Listing and marker checks through the Hadoop file system API, so any Hadoop path works."""
 
@@ -68,10 +85,6 @@ class FileSystem:
             for s in fs.listStatus(p)
         )
 
-    def write_marker(self, path: str) -> None:
-        fs, p = self._path(path)
-        fs.create(p, True).close()
-
 
 class CommitFolder:
     """One table's commits under ``path``."""
@@ -125,7 +138,8 @@ class CommitFolder:
         suffix = f"-e{epoch}" if epoch is not None else ""
         target = f"{self.path}/{seq:08d}-{kind}{suffix}"
         opts = {**self.options, **(writer_options or {})}
-        df.write.mode("errorifexists").format(self.fmt).options(**opts).save(target)
+        with _timestamps_as_micros(self.spark):
+            df.write.mode("errorifexists").format(self.fmt).options(**opts).save(target)
         return target
 
     def read(self, schema: T.StructType | None = None, base: str | None = None,
