@@ -84,3 +84,16 @@ def test_streaming_report_equals_report_after_batches(spark, root):
     before = ep.hires_by_quarter(spark, root).collect()
     assert sum(r["q1"] + r["q2"] + r["q3"] + r["q4"] for r in direct) >= sum(
         r["q1"] + r["q2"] + r["q3"] + r["q4"] for r in before)
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kathmandu"])
+def test_reports_do_not_depend_on_session_zone(spark, root, zone):
+    names = ["hires_by_quarter", "date_parts", "year_filter", "timestamp_encode",
+             "decimal_label", "case_when"]
+    want = {n: sorted(tuple(r) for r in getattr(ep, n)(spark, root).collect()) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = {n: sorted(tuple(r) for r in getattr(ep, n)(spark, root).collect()) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
