@@ -1,0 +1,47 @@
+"""Commit folders: only complete commits count, snapshots replace, epochs filter."""
+
+import os
+
+from hirelake.storage import CommitFolder, TableStore
+from hirelake.specs import SPECS
+
+
+def _jobs(spark, rows):
+    return spark.createDataFrame(rows, "id long, job string")
+
+
+def test_incomplete_commit_is_ignored_and_numbered_past(spark, run_dir):
+    folder = CommitFolder(spark, f"{run_dir}/jobs")
+    folder.write(_jobs(spark, [(1, "a")]))
+    # A crashed write: a commit folder with data but no _SUCCESS marker.
+    crashed = f"{run_dir}/jobs/00000002-append"
+    _jobs(spark, [(2, "b")]).write.parquet(crashed)
+    os.remove(f"{crashed}/_SUCCESS")
+    assert [c.seq for c in folder.commits()] == [1]
+    assert [tuple(r) for r in folder.read().collect()] == [(1, "a")]
+    path = folder.write(_jobs(spark, [(3, "c")]))
+    assert path.endswith("00000003-append")
+    assert sorted(tuple(r) for r in folder.read().collect()) == [(1, "a"), (3, "c")]
+
+
+def test_snapshot_replaces_base_and_earlier_appends(spark, run_dir):
+    base = f"{run_dir}/base.parquet"
+    _jobs(spark, [(1, "a"), (2, "b")]).write.parquet(base)
+    store = TableStore(spark, f"{run_dir}/store", {"jobs": base})
+    store.append("jobs", _jobs(spark, [(3, "c")]))
+    assert store.read("jobs", SPECS["jobs"].schema).count() == 3
+    store.replace("jobs", _jobs(spark, [(9, "z")]))
+    store.append("jobs", _jobs(spark, [(10, "y")]))
+    got = sorted(tuple(r) for r in store.read("jobs", SPECS["jobs"].schema).collect())
+    assert got == [(9, "z"), (10, "y")]
+
+
+def test_reads_before_an_epoch_leave_its_writes_out(spark, run_dir):
+    store = TableStore(spark, f"{run_dir}/store")
+    store.append("jobs", _jobs(spark, [(1, "a")]), epoch=0)
+    store.append("jobs", _jobs(spark, [(2, "b")]), epoch=1)
+    store.append("jobs", _jobs(spark, [(3, "c")]))
+    before = sorted(r["id"] for r in store.read("jobs", SPECS["jobs"].schema, before_epoch=1)
+                    .collect())
+    assert before == [1, 3]
+    assert store.has_epoch("jobs", 1) and not store.has_epoch("jobs", 2)
