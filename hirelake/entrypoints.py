@@ -381,8 +381,7 @@ def insert_all_batches(spark: SparkSession, root: str) -> DataFrame:
 def insert_records(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
     """One logged batch (by default the first to arrive) applied to a fresh store."""
     store = open_store(spark, root, "insert")
-    rows, _ = ld.insert_batch(store, _batches(spark, root), batch_id)
-    return rows
+    return ld.insert_batch(store, _batches(spark, root), batch_id).rows
 
 
 def json_records_sink(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -43,8 +43,10 @@ def env(table_name, data):
 
 def test_batch_outcomes_ids_and_summary(spark, run_dir):
     store = loaded_store(spark, run_dir)
-    rows, summary = ld.insert_batch(store, log(spark, env("hired_employees", BATCH)))
+    rows, summary, rejected = ld.insert_batch(store, log(spark, env("hired_employees", BATCH)))
     got = {r["ordinal"]: (r["outcome"], r["id"]) for r in rows.collect()}
+    received = {r["ordinal"]: json.loads(r["record"].toJson()) for r in rejected.collect()}
+    assert received == {i: BATCH[i] for i in (1, 2, 3, 4, 6)}
     assert got == {0: ("inserted", 12), 1: ("missing_field", None), 2: ("bad_timestamp", None),
                    3: ("unknown_reference", None), 4: ("unknown_reference", None),
                    5: ("inserted", 13), 6: ("bad_timestamp", None)}
@@ -56,7 +58,7 @@ def test_batch_outcomes_ids_and_summary(spark, run_dir):
 
 def test_empty_batch_is_not_a_success(spark, run_dir):
     store = loaded_store(spark, run_dir)
-    rows, summary = ld.insert_batch(store, log(spark, env("hired_employees", [])))
+    rows, summary, _ = ld.insert_batch(store, log(spark, env("hired_employees", [])))
     s = summary.collect()[0]
     assert rows.count() == 0 and s["success"] is False and s["inserted"] == 0
 
@@ -79,7 +81,7 @@ def test_aborts_leave_every_table_unchanged(spark, run_dir):
     store = loaded_store(spark, run_dir)
     before = {t: table(store, t).count() for t in ("departments", "jobs", "hired_employees")}
     for i, body in enumerate(ABORTS):
-        rows, summary = ld.insert_batch(store, log(spark, body, start=100 + i))
+        rows, summary, _ = ld.insert_batch(store, log(spark, body, start=100 + i))
         assert rows.count() == 0, body
         assert summary.collect()[0]["aborted"] is True, body
     after = {t: table(store, t).count() for t in before}
@@ -88,7 +90,7 @@ def test_aborts_leave_every_table_unchanged(spark, run_dir):
 
 def test_wide_reference_is_unknown_not_an_abort(spark, run_dir):
     store = loaded_store(spark, run_dir)
-    rows, _ = ld.insert_batch(store, log(spark, env("hired_employees",
+    rows, _, _ = ld.insert_batch(store, log(spark, env("hired_employees",
                                                     [dict(VALID, department_id=2147483648)])))
     assert [r["outcome"] for r in rows.collect()] == ["unknown_reference"]
 
@@ -96,7 +98,7 @@ def test_wide_reference_is_unknown_not_an_abort(spark, run_dir):
 def test_dimension_batch_gets_start_ids_when_table_is_empty(spark, run_dir):
     from tests.conftest import empty_store
     store = empty_store(spark, run_dir)
-    rows, _ = ld.insert_batch(store, log(spark, env("departments", [{"department": "A"},
+    rows, _, _ = ld.insert_batch(store, log(spark, env("departments", [{"department": "A"},
                                                                     {"dept": "B"},
                                                                     {"department": "C"}])))
     assert sorted((r["ordinal"], r["outcome"], r["id"]) for r in rows.collect()) == [
