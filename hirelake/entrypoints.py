@@ -167,6 +167,11 @@ def open_store(spark: SparkSession, root: str, label: str) -> TableStore:
                       {t: table_path(root, t) for t in TABLE_ORDER})
 
 
+def _beside(store: TableStore, name: str) -> str:
+    """A folder next to the store's own, in the same run folder."""
+    return f"{store.root.rsplit('/', 1)[0]}/{name}"
+
+
 def _hire_backup(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, root, "hire_backup").select(*SPECS["hired_employees"].column_names)
 
@@ -287,13 +292,13 @@ def reject_sink(spark: SparkSession, root: str) -> DataFrame:
 def migrate_csv(spark: SparkSession, root: str) -> DataFrame:
     """Load the three CSV drops into a fresh store: outcome per non-empty line."""
     store = open_store(spark, root, "migrate")
-    return mg.migrate_csv(store, _drops(spark, root), f"{store.root}/../rejects").outcomes
+    return mg.migrate_csv(store, _drops(spark, root), _beside(store, "rejects")).outcomes
 
 
 def migrate_summary(spark: SparkSession, root: str) -> DataFrame:
     """Counts of a CSV load per file."""
     store = open_store(spark, root, "migrate")
-    return mg.migrate_csv(store, _drops(spark, root), f"{store.root}/../rejects").summary
+    return mg.migrate_csv(store, _drops(spark, root), _beside(store, "rejects")).summary
 
 
 # JSON insert log ---------------------------------------------------------------------------
