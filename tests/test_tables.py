@@ -97,3 +97,8 @@ def test_reports_do_not_depend_on_session_zone(spark, root, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == want
+
+
+def test_empty_report_writes_no_objects(spark, root):
+    assert ep.json_records_sink(spark, root, year=1990).count() == 0
+    assert ep.quarter_chart_data(spark, root, year=1990).count() == 0
