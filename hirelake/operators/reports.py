@@ -367,11 +367,13 @@ CASE_WHEN_SQL = ",\n".join(
         for q in range(1, 5)]) + "\nFROM hired_employees h\n"
 
 YEAR_FILTER_SQL = f"""
-SELECT h.* FROM hired_employees h WHERE {_IN_2021}
+SELECT h.id, h.name, h.hire_datetime AT TIME ZONE 'UTC' AS hire_datetime, h.department_id,
+       h.job_id
+FROM hired_employees h WHERE {_IN_2021}
 """
 
 STAR_JOIN_SQL = """
-SELECT h.id, h.name, h.hire_datetime, d.department, j.job
+SELECT h.id, h.name, h.hire_datetime AT TIME ZONE 'UTC' AS hire_datetime, d.department, j.job
 FROM hired_employees h
 JOIN departments d ON h.department_id = d.id
 JOIN jobs j ON h.job_id = j.id

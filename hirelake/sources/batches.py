@@ -66,7 +66,8 @@ def redeliveries(batches: DataFrame) -> DataFrame:
 # DuckDB SQL for batches delivered more than once.
 REDELIVERED_BATCHES_SQL = """
 SELECT batch_id, CAST(count(*) AS BIGINT) AS deliveries,
-       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at,
+       min(arrived_at) AT TIME ZONE 'UTC' AS first_arrived_at,
+       max(arrived_at) AT TIME ZONE 'UTC' AS last_arrived_at,
        count(DISTINCT body) = 1 AS same_body
 FROM insert_batches
 GROUP BY batch_id
