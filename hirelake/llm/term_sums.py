@@ -1,21 +1,23 @@
-"""Per-document sums of a value that depends on the term alone.
+"""Per-document sums of values that depend on the term alone.
 
 Many document measures are sums over terms: token counts over pre-tokens, log probabilities over
-words. Working out the value once per distinct term, instead of once per occurrence, needs three
+words. Working out the values once per distinct term, instead of once per occurrence, takes three
 steps, none of which holds the corpus vocabulary in one place:
 
 1. ``count_terms`` splits batches of texts. A batch keeps its distinct terms once, and for every
-   document the positions of its terms in that list with their frequencies.
-2. ``term_values`` deals the batches' terms out by term, so each distinct term meets one task,
-   which values it once and answers every batch that holds it. A frequent term costs one row per
-   batch, not one per occurrence.
+   document the places of its terms in that list with their frequencies.
+2. ``term_values`` deals the batches' terms out by hash, so each distinct term meets one task,
+   which values it once and answers every batch that holds it. A frequent term costs one entry
+   per batch, not one per occurrence.
 3. ``sum_terms`` joins the answers to their batch and sums frequency times value per document.
 
-Documents are told apart by their place in the batch, so null or repeated ids need no care.
+Long columns travel as compressed Arrow arrays. Documents are told apart by their place in the
+batch, so null or repeated ids need no care.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,13 +31,32 @@ from hirelake.llm.tables import stored, whole_text
 
 #: Bytes of text whose terms one batch holds; bounds a Python worker's memory.
 BATCH_BYTES = 16 << 20
+#: Hash groups of terms for each shuffle partition, so that partitions come out even.
+GROUPS_PER_PARTITION = 4
+
+
+def packed(values: pa.Array) -> bytes:
+    """One Arrow array, compressed."""
+    sink = pa.BufferOutputStream()
+    batch = pa.RecordBatch.from_arrays([values], ["v"])
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(data: bytes) -> pa.Array:
+    with pa.ipc.open_stream(data) as stream:
+        return stream.read_next_batch().column(0)
+
+
+def _narrow(values: np.ndarray) -> pa.Array:
+    """Non-negative integers in the smallest type that holds them."""
+    return pa.array(values.astype(np.min_scalar_type(int(values.max(initial=0)))))
 
 
 def _slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Consecutive row ranges of about ``limit`` bytes of text, at least one row each."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
         offsets = np.cumsum(batch.column("n_bytes").to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
@@ -53,9 +74,10 @@ def count_terms(docs: DataFrame, make_split: Callable[[], Callable[[str], list[s
     """
     texts = docs.select("doc_id", whole_text().alias("text"),
                         F.octet_length(whole_text()).cast("long").alias("n_bytes"))
+    groups = GROUPS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    schema = (f"batch long, doc_id array<{id_type}>, n_bytes array<long>, terms array<string>, "
-              "gaps array<long>, counts array<int>")
+    schema = (f"batch long, doc_id array<{id_type}>, n_bytes array<long>, n_terms int, "
+              "terms array<binary>, gaps binary, counts binary")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = make_split()
@@ -66,47 +88,54 @@ def count_terms(docs: DataFrame, make_split: Callable[[], Callable[[str], list[s
                 terms = split(text.as_py())
                 chunks.append(pa.array(terms, pa.string()))
                 sizes.append(len(terms))
-            coded = pa.chunked_array(chunks, pa.string()).dictionary_encode().combine_chunks()
-            if isinstance(coded, pa.ChunkedArray):
-                coded = coded.chunk(0) if coded.num_chunks else pa.array([], pa.string()).dictionary_encode()
-            width = max(1, len(coded.dictionary))
-            places = np.repeat(np.arange(len(sizes), dtype=np.int64), sizes) * width
-            places += coded.indices.to_numpy()
+            coded = pa.concat_arrays(chunks).dictionary_encode()
+            terms = coded.dictionary
+            group = np.fromiter((zlib.crc32(t.encode()) % groups for t in terms.to_pylist()), np.int64, len(terms))
+            order = np.argsort(group, kind="stable")
+            terms, ends = terms.take(pa.array(order)), np.cumsum(np.bincount(group, minlength=groups))
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))
+            places = np.repeat(np.arange(len(sizes), dtype=np.int64), sizes) * max(1, len(terms))
+            places += rank[coded.indices.to_numpy()]
             places, counts = np.unique(places, return_counts=True)
-            row = {"batch": pa.array([first + number], pa.int64())}
-            for name, values in (("doc_id", part.column("doc_id")), ("n_bytes", part.column("n_bytes")),
-                                 ("terms", coded.dictionary),
-                                 ("gaps", pa.array(np.diff(places, prepend=0))),
-                                 ("counts", pa.array(counts.astype(np.int32)))):
-                row[name] = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-            yield pa.RecordBatch.from_pydict(row)
+            yield pa.RecordBatch.from_pydict({
+                "batch": pa.array([first + number]),
+                "doc_id": pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("doc_id")),
+                "n_bytes": pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("n_bytes")),
+                "n_terms": pa.array([len(terms)], pa.int32()),
+                "terms": pa.array([[packed(terms[a:b]) if b > a else None for a, b in zip([0, *ends], ends)]],
+                                  pa.list_(pa.binary())),
+                "gaps": pa.array([packed(_narrow(np.diff(places, prepend=0)))]),
+                "counts": pa.array([packed(_narrow(counts))])})
 
     return stored(texts.mapInArrow(count, schema), label)
 
 
-def term_values(occurrences: DataFrame, make_value: Callable[[], Callable[[list[str]], np.ndarray]],
-                value_type: str) -> DataFrame:
-    """(batch, place, value) for rows (batch, place, term), each distinct term valued once."""
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        value, known = make_value(), {}
-        for rows in batches:
-            coded = rows.column("term").dictionary_encode()
-            terms = coded.dictionary.to_pylist()
-            new = [term for term in terms if term not in known]
-            known.update(zip(new, value(new).tolist()))
-            found = np.array([known[term] for term in terms])
-            yield pa.RecordBatch.from_pydict({
-                "batch": rows.column("batch"), "place": rows.column("place"),
-                "value": pa.array(found[coded.indices.to_numpy()] if len(found) else found)})
-
-    return occurrences.repartition("term").mapInArrow(
-        answer, f"batch long, place int, value {value_type}")
-
+def term_values(batches: DataFrame, make_value: Callable[[], Callable[[list[str]], np.ndarray]]) -> DataFrame:
+    """(batch, group, found): the values of each batch's terms, each distinct term valued once.
 
-def occurrences(batches: DataFrame) -> DataFrame:
-    """One row per batch and distinct term: (batch, place, term)."""
-    return batches.select("batch", F.posexplode("terms").alias("place", "term"))
+    ``make_value`` is called once per task and returns a function from terms to an array with one
+    row for each.
+    """
+    dealt = batches.select("batch", F.posexplode("terms").alias("group", "terms")).where("terms is not null")
+
+    def answer(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        value, place, found = make_value(), {}, None
+        for row in (r for batch in rows for r in batch.to_pylist()):
+            terms = unpacked(row["terms"]).to_pylist()
+            if new := [term for term in terms if term not in place]:
+                place.update(zip(new, range(len(place), len(place) + len(new))))
+                more = value(new)
+                if found is None:
+                    found = np.empty((0, *more.shape[1:]), more.dtype)
+                if len(place) > len(found):  # room for twice as many, so that growing stays linear
+                    found = np.concatenate([found, np.empty((len(place), *more.shape[1:]), more.dtype)])
+                found[len(place) - len(new):len(place)] = more
+            values = found[np.fromiter(map(place.__getitem__, terms), np.int64, len(terms))]
+            yield pa.RecordBatch.from_pydict({"batch": [row["batch"]], "group": pa.array([row["group"]], pa.int32()),
+                                              "found": [packed(pa.array(values.ravel()))]})
+
+    return dealt.repartition("group").mapInArrow(answer, "batch long, group int, found binary")
 
 
 def sum_terms(batches: DataFrame, values: DataFrame,
@@ -114,33 +143,27 @@ def sum_terms(batches: DataFrame, values: DataFrame,
               columns: str) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes`` and what ``measure`` makes of its terms.
 
-    ``values`` has one row (batch, place, value) per term of a batch. ``measure`` gets, for every
-    pair of document and distinct term, the document's place, the frequency and the value, and
-    the number of documents; it returns one array per column named in ``columns``.
+    ``measure`` gets, for every pair of document and distinct term, the document's place, the
+    frequency and the term's values, and the number of documents; it returns one array per column
+    named in ``columns``.
     """
-    gathered = values.groupBy("batch").agg(F.collect_list(F.struct("place", "value")).alias("found"))
-    joined = batches.drop("terms").join(
-        gathered.select("batch", F.col("found.place").alias("place"), F.col("found.value").alias("value")),
-        "batch", "left")
+    gathered = values.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("group", "found"))).alias("found"))
+    joined = batches.drop("terms").join(gathered.select("batch", F.col("found.found").alias("found")), "batch", "left")
     id_type = batches.schema["doc_id"].dataType.elementType.simpleString()
-    schema = f"doc_id {id_type}, n_bytes long, {columns}"
     names = StructType.fromDDL(columns).names
 
     def add_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in rows:
             for i in range(chunk.num_rows):
-                row = {name: chunk.column(name)[i].values for name in chunk.schema.names if name != "batch"}
-                ids = row["doc_id"]
-                if row["place"] is None:
-                    by_place = np.zeros(1)
-                else:
-                    found = row["value"].to_numpy(zero_copy_only=False)
-                    by_place = np.zeros(len(found), found.dtype)
-                    by_place[row["place"].to_numpy(zero_copy_only=False)] = found
-                places = np.cumsum(row["gaps"].to_numpy(zero_copy_only=False))
-                owner, term = np.divmod(places, len(by_place))
-                sums = measure(owner, row["counts"].to_numpy(zero_copy_only=False), by_place[term], len(ids))
-                yield pa.RecordBatch.from_pydict(
-                    {"doc_id": ids, "n_bytes": row["n_bytes"]} | {n: pa.array(sums[n]) for n in names})
-
-    return joined.mapInArrow(add_up, schema)
+                row = {name: chunk.column(name)[i] for name in chunk.schema.names}
+                ids, width = row["doc_id"].values, row["n_terms"].as_py()
+                places = np.cumsum(unpacked(row["gaps"].as_py()).to_numpy(), dtype=np.int64)
+                counts = unpacked(row["counts"].as_py()).to_numpy().astype(np.int64)
+                found = np.concatenate([unpacked(x).to_numpy() for x in row["found"].as_py() or ()] or [np.empty(0)])
+                owner, term = np.divmod(places, max(1, width))
+                value = found.reshape(width, -1)[term] if width else np.empty((0, 1))
+                sums = measure(owner, counts, value, len(ids))
+                yield pa.RecordBatch.from_pydict({"doc_id": ids, "n_bytes": row["n_bytes"].values}
+                                                 | {name: pa.array(sums[name]) for name in names})
+
+    return joined.mapInArrow(add_up, f"doc_id {id_type}, n_bytes long, {columns}")

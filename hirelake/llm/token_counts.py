@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.pretokens import special_tokens, splitter
 from hirelake.llm.tables import documents
-from hirelake.llm.term_sums import count_terms, occurrences, sum_terms, term_values
+from hirelake.llm.term_sums import count_terms, sum_terms, term_values
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Documents with more tokens than this don't fit one training sequence.
@@ -44,19 +44,19 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         tokenizer.no_padding()
 
         def pieces(terms: list[str]) -> np.ndarray:
-            found = np.empty(len(terms), np.int64)
+            found = np.empty((len(terms), 1), np.int32)
             for start in range(0, len(terms), 4096):
                 part = tokenizer.encode_batch_fast(terms[start:start + 4096], add_special_tokens=False)
-                found[start:start + len(part)] = [len(encoding) for encoding in part]
+                found[start:start + len(part), 0] = [len(encoding) for encoding in part]
             return found
 
         return pieces
 
     def measure(owner, counts, value, n):
-        return {"n_tokens": np.bincount(owner, counts * value, n).astype(np.int64)}
+        return {"n_tokens": np.bincount(owner, counts * value[:, 0], n).astype(np.int64)}
 
     batches = count_terms(docs, lambda: splitter(specials), "token-counts")
-    return sum_terms(batches, term_values(occurrences(batches), make_value, "long"), measure, "n_tokens long")
+    return sum_terms(batches, term_values(batches, make_value), measure, "n_tokens long")
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
