@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.tables import stored
+from hirelake.llm.pretokens import load_tokenizer
+from hirelake.llm.tables import map_texts, stored
 
 TURN, END = "### ", "</turn>"
 LEARNED_ROLE = "assistant"
@@ -90,13 +91,10 @@ def format_conversations(conversations: DataFrame, tokenizer_json: str) -> DataF
     id_type = conversations.schema["conv_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
         from tokenizers.processors import ByteLevel
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer = load_tokenizer(tokenizer_json)
         tokenizer.encode_special_tokens = True  # their strings in a text are text
         tokenizer.post_processor = ByteLevel(trim_offsets=False)  # white space belongs to its token
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
@@ -113,7 +111,7 @@ def format_conversations(conversations: DataFrame, tokenizer_json: str) -> DataF
                 yield pa.RecordBatch.from_pydict({"conv_id": rows.column("conv_id")} | {
                     name: pa.array(values, kind) for (name, values), kind in zip(columns.items(), types)})
 
-    return whole.mapInArrow(encode, f"conv_id {id_type}, formatted string, ids array<int>, "
+    return map_texts(whole, encode, f"conv_id {id_type}, formatted string, ids array<int>, "
                                     "loss_mask array<tinyint>, learned array<int>")
 
 

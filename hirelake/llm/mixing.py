@@ -92,7 +92,7 @@ def place_texts(docs: DataFrame, *keep: str) -> DataFrame:
 
 
 def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
-    """The mixture's slots: ``shard, position, source, pass, block, words``.
+    """The mixture's slots, stored: ``shard, position, source, pass, block, words``.
 
     ``words`` is how many of the block's words the slot takes: all of them, but for the last slot
     of a source, which stops at the target.
@@ -113,7 +113,8 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
                              "all_slots": F.sum("slots").over(Window.partitionBy())}).where("slots > 0")
     parts = plan.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SLOTS_AT_ONCE))))
     first = F.col("part") * SLOTS_AT_ONCE
-    slots = parts.repartition("source", "part").withColumn(
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = parts.repartition(tasks, "source", "part").withColumn(
         "slot", F.explode(F.sequence(first, F.least(first + SLOTS_AT_ONCE, F.col("slots")) - 1)))
     number, in_pass = F.floor(F.col("slot") / F.col("blocks")), F.col("slot") % F.col("blocks")
     drawn = slots.select(
@@ -122,8 +123,9 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     held = block - F.when(F.col("block") == F.col("blocks") - 1, F.col("short")).otherwise(F.lit(0))
     so_far = in_pass * block - F.when(F.col("short_at") < in_pass, F.col("short")).otherwise(F.lit(0))
     words = F.when(F.col("pass") < F.col("passes"), held).otherwise(F.least(held, F.col("rest") - so_far))
-    return drawn.select(F.floor(F.col("output") / SHARD_BLOCKS).alias("shard"), (F.col("output") % SHARD_BLOCKS).alias("position"),
-                        "source", "pass", "block", words.cast("long").alias("words"))
+    slots = drawn.select(F.floor(F.col("output") / SHARD_BLOCKS).alias("shard"), (F.col("output") % SHARD_BLOCKS).alias("position"),
+                         "source", "pass", "block", words.cast("long").alias("words"))
+    return stored(slots, "mixture-slots")
 
 
 def drawn_pieces(places: DataFrame, draws: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:

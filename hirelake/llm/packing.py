@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.tables import WORD, documents, whole_text
+from hirelake.llm.tables import WORD, documents, map_texts, whole_text
 
 #: Permitted sequence lengths, in words.
 LENGTHS = (512, 1024, 2048, 4096)
@@ -110,7 +110,7 @@ def pack(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
 
     counted = docs.select("doc_id", whole_text().alias("text"),
                           F.regexp_count(whole_text(), F.lit(WORD)).alias("words")).where("words > 0")
-    return counted.mapInArrow(pack_split, SEQUENCE.format(id=id_type))
+    return map_texts(counted, pack_split, SEQUENCE.format(id=id_type))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

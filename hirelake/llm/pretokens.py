@@ -10,6 +10,7 @@ depend on the Unicode version of the letters.
 from __future__ import annotations
 
 import json
+import os
 import re
 
 #: Characters with the Unicode property White_Space.
@@ -38,3 +39,16 @@ def splitter(specials: list[str]):
         return [term for i, part in enumerate(cut.split(text)) for term in ([part] if i % 2 else findall(part))]
 
     return split
+
+
+def load_tokenizer(tokenizer_json: str):
+    """The tokenizer of this definition without truncation or padding, on the calling thread only.
+
+    Spark gives a task one core; the library's own threads would take others' time.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.components import connected_components
-from hirelake.llm.tables import documents, stored, whole_text
+from hirelake.llm.tables import documents, map_texts, stored, whole_text
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -58,7 +58,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "code": pa.array(codes.view(np.int64))})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(compute, f"doc_id {id_type}, code long")
+    return map_texts(docs.select("doc_id", whole_text().alias("text")), compute, f"doc_id {id_type}, code long")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:

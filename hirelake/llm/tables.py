@@ -10,6 +10,9 @@ from hirelake.session import new_run_folder
 #: Words are runs of characters other than space and U+0009 to U+000D.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Texts sent to a Python worker at once.
+TEXTS_PER_BATCH = 1000
+
 #: Columns of a document table, in order.
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -34,3 +37,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def whole_text(column: str = "text") -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def map_texts(texts: DataFrame, function, schema: str) -> DataFrame:
+    """``texts.mapInArrow`` with few rows in each Arrow batch.
+
+    The session's default of 10,000 rows suits numbers; as many texts of some kilobytes would fill
+    a Python worker's memory. The setting stays on the session, as Spark reads it when a plan runs.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+    return texts.mapInArrow(function, schema)

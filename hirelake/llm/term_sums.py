@@ -22,12 +22,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.llm.tables import stored, whole_text
+from hirelake.llm.tables import map_texts, stored, whole_text
 
 #: Bytes of text whose terms one batch holds; bounds a Python worker's memory.
 BATCH_BYTES = 16 << 20
@@ -54,16 +55,18 @@ def _narrow(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.min_scalar_type(int(values.max(initial=0)))))
 
 
-def _slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Consecutive row ranges of about ``limit`` bytes of text, at least one row each."""
+def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """Runs of consecutive batches that hold ``limit`` bytes of text or a little more."""
+    held, size = [], 0
     for batch in batches:
-        offsets = np.cumsum(batch.column("n_bytes").to_numpy(zero_copy_only=False))
-        start = 0
-        while start < batch.num_rows:
-            before = offsets[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(offsets, before + limit, side="right")))
-            yield batch.slice(start, end - start)
-            start = end
+        for start in range(0, batch.num_rows, 100):
+            held.append(batch.slice(start, 100))
+            size += pc.sum(held[-1].column("n_bytes")).as_py()
+            if size >= limit:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
 
 
 def count_terms(docs: DataFrame, make_split: Callable[[], Callable[[str], list[str]]],
@@ -82,12 +85,13 @@ def count_terms(docs: DataFrame, make_split: Callable[[], Callable[[str], list[s
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = make_split()
         first = TaskContext.get().partitionId() << 32
-        for number, part in enumerate(_slices(batches, batch_bytes)):
+        for number, parts in enumerate(_gathered(batches, batch_bytes)):
             chunks, sizes = [], []
-            for text in part.column("text"):
+            for text in (text for part in parts for text in part.column("text")):
                 terms = split(text.as_py())
                 chunks.append(pa.array(terms, pa.string()))
                 sizes.append(len(terms))
+            documents = {name: pa.concat_arrays([part.column(name) for part in parts]) for name in ("doc_id", "n_bytes")}
             coded = pa.concat_arrays(chunks).dictionary_encode()
             terms = coded.dictionary
             group = np.fromiter((zlib.crc32(t.encode()) % groups for t in terms.to_pylist()), np.int64, len(terms))
@@ -100,15 +104,17 @@ def count_terms(docs: DataFrame, make_split: Callable[[], Callable[[str], list[s
             places, counts = np.unique(places, return_counts=True)
             yield pa.RecordBatch.from_pydict({
                 "batch": pa.array([first + number]),
-                "doc_id": pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("doc_id")),
-                "n_bytes": pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("n_bytes")),
+                **{name: pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), column)
+                   for name, column in documents.items()},
                 "n_terms": pa.array([len(terms)], pa.int32()),
                 "terms": pa.array([[packed(terms[a:b]) if b > a else None for a, b in zip([0, *ends], ends)]],
                                   pa.list_(pa.binary())),
                 "gaps": pa.array([packed(_narrow(np.diff(places, prepend=0)))]),
                 "counts": pa.array([packed(_narrow(counts))])})
+            del chunks, parts, coded, terms, places
+            pa.default_memory_pool().release_unused()
 
-    return stored(texts.mapInArrow(count, schema), label)
+    return stored(map_texts(texts, count, schema), label)
 
 
 def term_values(batches: DataFrame, make_value: Callable[[], Callable[[list[str]], np.ndarray]]) -> DataFrame:

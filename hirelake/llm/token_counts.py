@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.pretokens import special_tokens, splitter
+from hirelake.llm.pretokens import load_tokenizer, special_tokens, splitter
 from hirelake.llm.tables import documents
 from hirelake.llm.term_sums import count_terms, sum_terms, term_values
 
@@ -38,10 +38,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     specials = special_tokens(tokenizer_json)
 
     def make_value():
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = load_tokenizer(tokenizer_json)
 
         def pieces(terms: list[str]) -> np.ndarray:
             found = np.empty((len(terms), 1), np.int32)

@@ -18,16 +18,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.pretokens import special_tokens, splitter
-from hirelake.llm.tables import documents, whole_text
+from hirelake.llm.pretokens import load_tokenizer, special_tokens, splitter
+from hirelake.llm.tables import documents, map_texts, whole_text
 from hirelake.llm.token_counts import read_tokenizer
 from hirelake.session import new_run_folder
 
 #: Id appended to every document.
 END_ID = 0
-#: Pre-tokens whose ids a worker remembers; beyond it, it starts afresh.
+#: Pre-tokens whose ids a worker remembers; beyond it, it forgets those not in use.
 REMEMBERED = 400_000
 
+#: Texts encoded together.
+TEXTS_AT_ONCE = 500
+
 FILE_OPTIONS = {
     "parquet.writer.version": "v2",  # delta encoding for integers without a dictionary
     "parquet.enable.dictionary": "false",
@@ -43,26 +46,26 @@ _remembered: dict[int, dict[str, bytes]] = {}
 
 
 def encoder(tokenizer_json: str):
-    """A function from a text to its ids as little-endian 32-bit integers.
+    """A function from texts to their ids as little-endian 32-bit integers.
 
     Pre-tokens are encoded once and remembered by the worker process, over tasks too.
     """
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer = load_tokenizer(tokenizer_json)
     split = splitter(special_tokens(tokenizer_json))
     known = _remembered.setdefault(hash(tokenizer_json), {})
 
-    def encode(text: str) -> bytes:
-        terms = split(text)
-        if new := [term for term in set(terms) if term not in known]:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(terms))
-            for term, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+    def encode(texts: list[str]) -> list[bytes]:
+        split_texts = [split(text) for text in texts]
+        terms = set().union(*split_texts)
+        new = [term for term in terms if term not in known]
+        if len(known) + len(new) > REMEMBERED:  # what these texts don't use goes
+            for term in [term for term in known if term not in terms]:
+                del known[term]
+        for start in range(0, len(new), 4096):
+            part = new[start:start + 4096]
+            for term, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 known[term] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, terms))
+        return [b"".join(map(known.__getitem__, terms)) for terms in split_texts]
 
     return encode
 
@@ -79,9 +82,9 @@ def write_token_ids(docs: DataFrame, tokenizer_json: str, folder: str, end_id: i
     def encode_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, offset, part = encoder(tokenizer_json), 0, TaskContext.get().partitionId()
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                rows = batch.slice(start, 1000)
-                coded = [encode(text.as_py()) + end for text in rows.column("text")]
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(start, TEXTS_AT_ONCE)
+                coded = [ids + end for ids in encode(rows.column("text").to_pylist())]
                 sizes = np.array([len(c) // 4 for c in coded], np.int64)
                 ends = np.cumsum(sizes)
                 ids = pa.array(np.frombuffer(b"".join(coded), "<i4"))
@@ -93,7 +96,7 @@ def write_token_ids(docs: DataFrame, tokenizer_json: str, folder: str, end_id: i
 
     ordered = docs.select("doc_id", whole_text().alias("text")).repartitionByRange("doc_id").sortWithinPartitions(
         "doc_id", "text")
-    coded = ordered.mapInArrow(encode_split, f"doc_id {id_type}, part int, offset long, n_tokens long, ids array<int>")
+    coded = map_texts(ordered, encode_split, f"doc_id {id_type}, part int, offset long, n_tokens long, ids array<int>")
     coded.write.options(**FILE_OPTIONS).parquet(folder)
 
 
