@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,8 @@ from hirelake.llm.tables import map_texts, stored, whole_text
 BATCH_BYTES = 16 << 20
 #: Hash groups of terms for each shuffle partition, so that partitions come out even.
 GROUPS_PER_PARTITION = 4
+#: Batch number of vocabulary rows.
+VOCABULARY = -1
 
 
 def packed(values: pa.Array) -> bytes:
@@ -70,17 +72,23 @@ def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa
 
 
 def count_terms(docs: DataFrame, make_split: Callable[[], Callable[[str], list[str]]],
-                label: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+                label: str, counted: Column | None = None,
+                tally: Callable[..., np.ndarray] | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Batches of documents with their distinct terms and per-document frequencies, stored.
 
-    ``make_split`` is called once per task and returns the function that splits a text.
+    ``make_split`` is called once per task and returns the function that splits a text. With
+    ``counted``, a condition on documents, ``tally`` sums those documents up: it gets the document,
+    term and frequency of each of their pairs and the number of terms, and returns an integer row
+    for every term.
     """
     texts = docs.select("doc_id", whole_text().alias("text"),
-                        F.octet_length(whole_text()).cast("long").alias("n_bytes"))
+                        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+                        (F.lit(False) if counted is None else counted).alias("counted"))
     groups = GROUPS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with_totals = counted is not None
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = (f"batch long, doc_id array<{id_type}>, n_bytes array<long>, n_terms int, "
-              "terms array<binary>, gaps binary, counts binary")
+              "terms array<binary>, totals array<binary>, gaps binary, counts binary")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = make_split()
@@ -102,13 +110,21 @@ def count_terms(docs: DataFrame, make_split: Callable[[], Callable[[str], list[s
             places = np.repeat(np.arange(len(sizes), dtype=np.int64), sizes) * max(1, len(terms))
             places += rank[coded.indices.to_numpy()]
             places, counts = np.unique(places, return_counts=True)
+            cuts = [(a, b) for a, b in zip([0, *ends], ends)]
+            totals = [None] * len(cuts)
+            if with_totals:
+                owner, term = np.divmod(places, max(1, len(terms)))
+                chosen = pa.concat_arrays([part.column("counted") for part in parts]).to_numpy(zero_copy_only=False)
+                pair = chosen[owner].astype(bool)
+                total = tally(owner[pair], term[pair], counts[pair], len(terms))
+                totals = [packed(_narrow(total[a:b].ravel())) if b > a else None for a, b in cuts]
             yield pa.RecordBatch.from_pydict({
                 "batch": pa.array([first + number]),
                 **{name: pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), column)
                    for name, column in documents.items()},
                 "n_terms": pa.array([len(terms)], pa.int32()),
-                "terms": pa.array([[packed(terms[a:b]) if b > a else None for a, b in zip([0, *ends], ends)]],
-                                  pa.list_(pa.binary())),
+                "terms": pa.array([[packed(terms[a:b]) if b > a else None for a, b in cuts]], pa.list_(pa.binary())),
+                "totals": pa.array([totals], pa.list_(pa.binary())),
                 "gaps": pa.array([packed(_narrow(np.diff(places, prepend=0)))]),
                 "counts": pa.array([packed(_narrow(counts))])})
             del chunks, parts, coded, terms, places
@@ -117,18 +133,56 @@ def count_terms(docs: DataFrame, make_split: Callable[[], Callable[[str], list[s
     return stored(map_texts(texts, count, schema), label)
 
 
-def term_values(batches: DataFrame, make_value: Callable[[], Callable[[list[str]], np.ndarray]]) -> DataFrame:
+def _dealt(batches: DataFrame) -> DataFrame:
+    """One row per batch and hash group of terms."""
+    both = F.posexplode(F.arrays_zip("terms", "totals")).alias("group", "part")
+    return batches.select("batch", both).select("batch", "group", "part.*").where("terms is not null")
+
+
+def vocabulary(batches: DataFrame, label: str) -> DataFrame:
+    """The distinct terms of all batches with their total frequencies, by hash group, stored."""
+    def add(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: dict[int, tuple[dict[str, int], list[np.ndarray]]] = {}
+        for row in (r for batch in rows for r in batch.to_pylist()):
+            place, sums = groups.setdefault(row["group"], ({}, [np.empty((0, 1), np.int64)]))
+            terms = unpacked(row["terms"]).to_pylist()
+            more = unpacked(row["totals"]).to_numpy().astype(np.int64).reshape(len(terms), -1)
+            at = np.fromiter((place.setdefault(term, len(place)) for term in terms), np.int64, len(terms))
+            if len(place) > len(sums[0]):
+                grown = np.zeros((2 * len(place), more.shape[1]), np.int64)
+                grown[:len(sums[0])] = sums[0]
+                sums[0] = grown
+            sums[0][at] += more  # a batch has each term once
+        for group, (place, sums) in groups.items():
+            yield pa.RecordBatch.from_pydict({
+                "batch": [VOCABULARY], "group": pa.array([group], pa.int32()),
+                "terms": [packed(pa.array(place, pa.string()))], "totals": [packed(_narrow(sums[0][:len(place)].ravel()))]})
+
+    schema = "batch long, group int, terms binary, totals binary"
+    return stored(_dealt(batches).repartition("group").mapInArrow(add, schema), label)
+
+
+def term_values(batches: DataFrame, make_value: Callable[[], Callable[..., np.ndarray]],
+                words: DataFrame | None = None) -> DataFrame:
     """(batch, group, found): the values of each batch's terms, each distinct term valued once.
 
     ``make_value`` is called once per task and returns a function from terms to an array with one
-    row for each.
+    row for each. With ``words``, a :func:`vocabulary`, that function also gets the terms' totals.
     """
-    dealt = batches.select("batch", F.posexplode("terms").alias("group", "terms")).where("terms is not null")
+    dealt = _dealt(batches)
+    if words is None:
+        dealt = dealt.repartition("group")
+    else:  # a group's vocabulary comes before the batches that ask for it
+        dealt = dealt.unionByName(words).repartition("group").sortWithinPartitions("group", "batch")
 
     def answer(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         value, place, found = make_value(), {}, None
         for row in (r for batch in rows for r in batch.to_pylist()):
             terms = unpacked(row["terms"]).to_pylist()
+            if row["batch"] == VOCABULARY:
+                place = dict(zip(terms, range(len(terms))))
+                found = value(terms, unpacked(row["totals"]).to_numpy().astype(np.int64).reshape(len(terms), -1))
+                continue
             if new := [term for term in terms if term not in place]:
                 place.update(zip(new, range(len(place), len(place) + len(new))))
                 more = value(new)
@@ -141,7 +195,7 @@ def term_values(batches: DataFrame, make_value: Callable[[], Callable[[list[str]
             yield pa.RecordBatch.from_pydict({"batch": [row["batch"]], "group": pa.array([row["group"]], pa.int32()),
                                               "found": [packed(pa.array(values.ravel()))]})
 
-    return dealt.repartition("group").mapInArrow(answer, "batch long, group int, found binary")
+    return dealt.mapInArrow(answer, "batch long, group int, found binary")
 
 
 def sum_terms(batches: DataFrame, values: DataFrame,
@@ -154,7 +208,7 @@ def sum_terms(batches: DataFrame, values: DataFrame,
     named in ``columns``.
     """
     gathered = values.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("group", "found"))).alias("found"))
-    joined = batches.drop("terms").join(gathered.select("batch", F.col("found.found").alias("found")), "batch", "left")
+    joined = batches.drop("terms", "totals").join(gathered.select("batch", F.col("found.found").alias("found")), "batch", "left")
     id_type = batches.schema["doc_id"].dataType.elementType.simpleString()
     names = StructType.fromDDL(columns).names
 
