@@ -404,7 +404,7 @@ def _run_stream(spark: SparkSession, root: str):
     stream = InsertStream(spark, TableStore(spark, f"{folder}/store",
                                             {t: table_path(root, t) for t in TABLE_ORDER}),
                           f"{folder}/checkpoint")
-    stream.run(root, glob="insert_batches.parquet")
+    stream.run(table_path(root, "insert_batches"))
     return stream
 
 
@@ -413,6 +413,19 @@ def continuous_insert(spark: SparkSession, root: str) -> DataFrame:
     return _run_stream(spark, root).outcomes()
 
 
+def applied_batch_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """One summary per insert batch as it was applied, in arrival order, to a fresh store."""
+    store = open_store(spark, root, "summaries")
+    ld.apply_batches(store, _batches(spark, root))
+    return ld.applied_summaries(store)
+
+
+def hiring_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per department and quarter: hires, running total and changes on earlier quarters."""
+    hires, departments, _ = _star(spark, root)
+    return rp.hiring_trend(hires, departments)
+
+
 def stream_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The reject output of the insert stream."""
     return _run_stream(spark, root).rejects()

@@ -23,8 +23,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A quoted field, with doubled quotes inside, for counting fields outside quotes.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A field put after a line's last one, to see where the parser finds it.
+_LAST_FIELD = "\u0001"
 
 # Integer text a CSV load accepts: optional sign, digits, and an all-zero fraction (12.0 is 12).
 INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
@@ -44,10 +44,20 @@ def csv_fields(line: Column, names: list[str]) -> Column:
     return F.from_csv(line, schema, CSV_OPTIONS)
 
 
-def csv_field_count(line: Column) -> Column:
-    """Number of fields on a CSV line: commas outside quoted fields, plus one."""
-    unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
-    return F.size(F.split(unquoted, ",", -1))
+def csv_field_count(line: Column, width: int) -> Column:
+    """Number of fields that the CSV parser finds on a line, ``width`` + 1 standing for any more.
+
+    The line is parsed with one more field at its end, whose place tells the count. A quote left
+    open takes that field into its own, which is then the last.
+    """
+    names = [f"f{i}" for i in range(width + 2)]
+    marked = csv_fields(F.concat(line, F.lit(f",{_LAST_FIELD}")), names)
+    fields = F.array(*[marked[name] for name in names])
+    inside = F.transform(fields, lambda f: F.coalesce(f.endswith(f",{_LAST_FIELD}"), F.lit(False)))
+    place = F.coalesce(F.array_position(fields, _LAST_FIELD), F.lit(0))
+    return (F.when(place > 1, place - 1)
+            .when(F.array_position(inside, True) > 0, F.least(F.array_position(inside, True), F.lit(width + 1)))
+            .otherwise(F.lit(width + 1)).cast("int"))
 
 
 def missing_to_null(value: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:

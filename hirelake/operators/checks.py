@@ -135,7 +135,7 @@ def _integer_problem(value: Column) -> Column:
 
     Integer literals within 64 bits parse as integer types. A zero-scale decimal inside the
     64-bit range can only come from a fraction such as 12.0; outside it, from a longer
-    integer literal.
+    integer literal. Literals of more than 38 digits parse as doubles.
     """
     kind = rc.json_type(value)
     as_dec = F.try_variant_get(value, "$", "decimal(38,0)")
@@ -145,6 +145,8 @@ def _integer_problem(value: Column) -> Column:
             .when(rc.is_integer(value), F.lit(None))
             .when(kind.rlike(r"^DECIMAL\(\d+,0\)$") & as_dec.isNotNull() & ~in_range,
                   F.lit("out_of_range"))
+            .when((kind == "DOUBLE") & (F.abs(F.try_variant_get(value, "$", "double")) >= 1e38),
+                  F.lit("out_of_range"))
             .otherwise(F.lit("not_integer")))
 
 

@@ -1,10 +1,9 @@
 """Partitioning helpers for CPU-heavy row work.
 
-Parsing CSV lines, JSON bodies and timestamp text costs CPU per row, not I/O. A large input
-arrives in many file splits and needs nothing; a small one can arrive as a single split (one
-Parquet row group), and adaptive execution would also coalesce a small shuffle back into one
-partition. ``spread_small`` therefore round-robins such an input over the cluster's cores with
-an explicit partition count, which adaptive execution keeps, and leaves large inputs alone.
+Parsing CSV lines, JSON bodies and timestamp text costs CPU per row, not I/O. An input can arrive
+as a single split (one Parquet row group), and adaptive execution would coalesce a small shuffle
+back into one partition. ``spread_rows`` therefore round-robins rows with an explicit partition
+count, which adaptive execution keeps; the session's shuffle partition count sizes it to the data.
 """
 
 from __future__ import annotations
@@ -12,14 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_small(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` over at least ``min_partitions`` (default: the default parallelism) partitions."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def work_partitions(df: DataFrame) -> int:
     """Partitions for spreading rows: the larger of the default parallelism and the session's
     shuffle partition count, which is sized to the data on a cluster."""

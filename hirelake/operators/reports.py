@@ -9,7 +9,7 @@ broadcasts a dimension when its size allows and falls back to a shuffle join oth
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions import text as tx
@@ -395,3 +395,29 @@ SELECT CAST(row_number() OVER (ORDER BY hired DESC, id) AS BIGINT) AS position,
        id, department, hired
 FROM c
 """
+
+
+def hiring_trend(hires: DataFrame, departments: DataFrame) -> DataFrame:
+    """One row per department with hires and UTC quarter, from the first quarter of any to the last.
+
+    ``hired`` counts the quarter's hires, ``to_date`` all up to its end; ``change`` and
+    ``year_change`` compare with the quarter before and the one a year before, null where that
+    lies before the first quarter. Hires are counted per quarter before anything else, so the
+    windows see one row per department and quarter.
+    """
+    quarter = ts.utc_year(F.col("hire_datetime")) * 4 + ts.utc_quarter(F.col("hire_datetime")) - 1
+    counted = hires.groupBy(F.col("department_id").alias("id"), quarter.alias("at")).agg(
+        F.count(F.lit(1)).alias("hired")).join(departments.select("id", "department"), "id")
+    span = Window.partitionBy()
+    first = counted.groupBy("id", "department").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    spanned = first.select("id", "department", F.sequence(
+        F.min("low").over(span), F.max("high").over(span)).alias("all"))
+    quarters = spanned.select("id", "department", F.explode("all").alias("at"))
+    by_quarter = Window.partitionBy("id").orderBy("at")
+    filled = quarters.join(counted.select("id", "at", "hired"), ["id", "at"], "left").withColumn(
+        "hired", F.coalesce("hired", F.lit(0)).cast("long"))
+    return filled.select(
+        F.floor(F.col("at") / 4).cast("int").alias("year"), (F.col("at") % 4 + 1).cast("int").alias("quarter"),
+        "id", "department", "hired", F.sum("hired").over(by_quarter).alias("to_date"),
+        (F.col("hired") - F.lag("hired").over(by_quarter)).alias("change"),
+        (F.col("hired") - F.lag("hired", 4).over(by_quarter)).alias("year_change"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import records as rc
-from hirelake.operators.partitioning import spread_rows, spread_small
+from hirelake.operators.partitioning import spread_rows
 
 
 def envelopes(batches: DataFrame) -> DataFrame:
@@ -22,7 +22,9 @@ def envelopes(batches: DataFrame) -> DataFrame:
     spread log, before the earliest delivery of each batch_id is picked, so parsing runs in
     many tasks however small the log.
     """
-    parsed = spread_small(batches).select(
+    # A repeated key in a record is no fault; the last value counts.
+    batches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = spread_rows(batches).select(
         "batch_id", "arrived_at", F.try_parse_json("body").alias("_v"))
     table = rc.field(F.col("_v"), "table")
     data = F.try_variant_get(F.col("_v"), "$.data", "array<variant>")

@@ -14,22 +14,21 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import text as tx
 from hirelake.functions.evaluation import evaluate_once
-from hirelake.operators.partitioning import spread_small
+from hirelake.operators.partitioning import spread_rows
 from hirelake.specs import TableSpec
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec,
-                tokens: tuple[str, ...] = tx.MISSING_TOKENS, keep_empty: bool = False) -> DataFrame:
+                tokens: tuple[str, ...] = tx.MISSING_TOKENS) -> DataFrame:
     """One row per non-empty line: line_no, the table's columns as text, field_count and line.
 
-    With ``keep_empty`` empty lines stay, with every field null and a field_count of 0.
+    field_count is exact up to the table's width; one more stands for any greater number.
     """
     names = spec.column_names
-    source = spread_small(lines if keep_empty else lines.where(F.col("line") != ""))
+    source = spread_rows(lines.where(F.col("line") != ""))
     split = evaluate_once(
         source, "line_no", "line",
-        F.when(F.col("line") == "", F.lit(0))
-        .otherwise(tx.csv_field_count(F.col("line"))).alias("field_count"),
+        tx.csv_field_count(F.col("line"), len(names)).alias("field_count"),
         tx.csv_fields(F.col("line"), names).alias("_f"))
     fields = evaluate_once(split, "line_no", "line", "field_count",
                            *[F.col(f"_f.{n}").alias(n) for n in names])

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_RE = re.compile(r"^(\d{8})-(append|snapshot)(?:-e(\d+))?$")
+_COMMIT_RE = re.compile(r"^(\d{8})-(append|snapshot)(?:-e(\d+)(?:-([0-9a-f]+))?)?$")
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,7 @@ class Commit:
     kind: str
     epoch: int | None
     path: str
+    stream: str = ""
 
 
 @contextmanager
@@ -90,8 +91,9 @@ class CommitFolder:
     """One table's commits under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet",
-                 options: dict | None = None):
+                 options: dict | None = None, stream: str = ""):
         self.spark = spark
+        self.stream = stream
         self.path = path.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
@@ -112,20 +114,25 @@ class CommitFolder:
             path = f"{self.path}/{name}"
             if self.fs.exists(f"{path}/_SUCCESS"):
                 epoch = int(m.group(3)) if m.group(3) is not None else None
-                done.append(Commit(int(m.group(1)), m.group(2), epoch, path))
+                done.append(Commit(int(m.group(1)), m.group(2), epoch, path, m.group(4) or ""))
         return done
 
     def next_seq(self) -> int:
         names = self._all()
         return int(names[-1][1].group(1)) + 1 if names else 1
 
+    def of_epoch(self, epoch: int) -> Commit | None:
+        """This stream's commit for ``epoch``; other streams number their epochs for themselves."""
+        return next((c for c in self.commits() if c.epoch == epoch and c.stream == self.stream), None)
+
     def has_epoch(self, epoch: int) -> bool:
-        return any(c.epoch == epoch for c in self.commits())
+        return self.of_epoch(epoch) is not None
 
     def live_commits(self, before_epoch: int | None = None) -> tuple[bool, list[Commit]]:
         """(base replaced?, commits making up the current state)."""
         commits = [c for c in self.commits()
-                   if before_epoch is None or c.epoch is None or c.epoch < before_epoch]
+                   if before_epoch is None or c.epoch is None or c.stream != self.stream
+                   or c.epoch < before_epoch]
         snaps = [i for i, c in enumerate(commits) if c.kind == "snapshot"]
         if snaps:
             return True, commits[snaps[-1]:]
@@ -135,7 +142,7 @@ class CommitFolder:
               writer_options: dict | None = None) -> str:
         """Write ``df`` as a new commit; it becomes visible when Spark commits the job."""
         seq = self.next_seq()
-        suffix = f"-e{epoch}" if epoch is not None else ""
+        suffix = "" if epoch is None else f"-e{epoch}-{self.stream}" if self.stream else f"-e{epoch}"
         target = f"{self.path}/{seq:08d}-{kind}{suffix}"
         opts = {**self.options, **(writer_options or {})}
         with _timestamps_as_micros(self.spark):
@@ -170,13 +177,19 @@ class CommitFolder:
 class TableStore:
     """The stored tables of one store: each a commit folder, optionally seeded from a base path."""
 
-    def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None,
+                 stream: str = ""):
         self.spark = spark
+        self.stream = stream
         self.root = root.rstrip("/")
         self.bases = dict(bases or {})
 
     def folder(self, table: str) -> CommitFolder:
-        return CommitFolder(self.spark, f"{self.root}/{table}")
+        return CommitFolder(self.spark, f"{self.root}/{table}", stream=self.stream)
+
+    def for_stream(self, stream: str) -> TableStore:
+        """The same store, with the epochs of the stream of this (hexadecimal) id."""
+        return TableStore(self.spark, self.root, self.bases, stream)
 
     def read(self, table: str, schema: T.StructType, before_epoch: int | None = None) -> DataFrame:
         df = self.folder(table).read(schema=schema, base=self.bases.get(table),

@@ -114,13 +114,12 @@ def test_error_bars_bracket_each_bar(spark, run_dir):
     assert abs(eng_q1["high"] - (2 + 1.959963984540054 * 2)) < 1e-9
 
 
-def test_two_level_offsets_equal_single_task_offsets(spark):
+def test_positions_restart_per_partition_and_are_dense(spark):
     from hirelake.operators.ordering import global_position
     df = spark.range(0, 3000).selectExpr("id % 3 as t", "id % 11 as g", "id * 7 as k")
-    one = global_position(df, ["g"], "k", bucket_width=40, partition_cols=["t"]).collect()
-    two = global_position(df, ["g"], "k", bucket_width=40, partition_cols=["t"],
-                          single_task_buckets=0).collect()
-    assert sorted(tuple(r) for r in one) == sorted(tuple(r) for r in two)
+    two = global_position(df, ["g"], "k", bucket_width=40, partition_cols=["t"]).collect()
+    ranked = sorted(two, key=lambda r: (r["t"], r["g"], r["k"]))
+    assert [r["position"] for r in ranked] == [*range(1, 1001)] * 3
     per_t = {}
     for r in two:
         per_t.setdefault(r["t"], []).append(r["position"])
@@ -154,3 +153,14 @@ def test_label_matches_exact_half_even_rounding(spark):
         assert got == [exact(t, n) for t, n in pairs]
 
     check()
+
+
+def test_hiring_trend_fills_quarters_without_hires(spark):
+    hires = spark.sql("""SELECT * FROM VALUES (1L, TIMESTAMP'2020-12-31 23:00:00Z'), (1L, TIMESTAMP'2022-01-01 00:00:00Z'),
+        (2L, TIMESTAMP'2021-05-01 00:00:00Z'), (9L, TIMESTAMP'2001-05-01 00:00:00Z') AS t(department_id, hire_datetime)""")
+    departments = spark.sql("SELECT * FROM VALUES (1L, 'A'), (2L, 'B'), (3L, 'C') AS t(id, department)")
+    rows = rp.hiring_trend(hires, departments).where("id = 1").orderBy("year", "quarter").collect()
+    assert [(r["year"], r["quarter"]) for r in rows] == [(2020, 4), (2021, 1), (2021, 2), (2021, 3), (2021, 4), (2022, 1)]
+    assert [(r["hired"], r["to_date"], r["change"], r["year_change"]) for r in rows] == [
+        (1, 1, None, None), (0, 1, -1, None), (0, 1, 0, None), (0, 1, 0, None), (0, 1, 0, -1), (1, 2, 1, 1)]
+    assert rp.hiring_trend(hires.limit(0), departments).count() == 0
