@@ -44,15 +44,18 @@ def csv_fields(line: Column, names: list[str]) -> Column:
     return F.from_csv(line, schema, CSV_OPTIONS)
 
 
-def csv_field_count(line: Column, width: int) -> Column:
+def marked_csv_fields(line: Column, width: int) -> Column:
+    """The line's fields with one more at its end, as a struct of ``width`` + 2 texts."""
+    return csv_fields(F.concat(line, F.lit(f",{_LAST_FIELD}")), [f"f{i}" for i in range(width + 2)])
+
+
+def csv_field_count(marked: Column, width: int) -> Column:
     """Number of fields that the CSV parser finds on a line, ``width`` + 1 standing for any more.
 
-    The line is parsed with one more field at its end, whose place tells the count. A quote left
-    open takes that field into its own, which is then the last.
+    The place of the field added by :func:`marked_csv_fields` tells the count. A quote left open
+    takes that field into its own, which is then the last.
     """
-    names = [f"f{i}" for i in range(width + 2)]
-    marked = csv_fields(F.concat(line, F.lit(f",{_LAST_FIELD}")), names)
-    fields = F.array(*[marked[name] for name in names])
+    fields = F.array(*[marked[f"f{i}"] for i in range(width + 2)])
     inside = F.transform(fields, lambda f: F.coalesce(f.endswith(f",{_LAST_FIELD}"), F.lit(False)))
     place = F.coalesce(F.array_position(fields, _LAST_FIELD), F.lit(0))
     return (F.when(place > 1, place - 1)
