@@ -110,7 +110,9 @@ def read_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first"))
-    return rows.join(starts, "part").select("doc_id", (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    # One row per writing task, so its size is bounded by the session's partition count; joining by
+    # shuffle would move all ids.
+    return rows.join(F.broadcast(starts), "part").select("doc_id", (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
 def checksums(tokens: DataFrame) -> DataFrame:
