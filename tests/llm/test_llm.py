@@ -11,9 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.llm import chat, exact_dedup, language_model, mixing, packing, quality_rules, simhash
+from hirelake.llm import chat, exact_dedup, language_model, mixing, packing, quality_rules, repeats, simhash
 from hirelake.llm import token_counts, token_ids
 from hirelake.llm.components import connected_components
+from hirelake.llm.suffix_array import suffix_array
 
 TEXTS = ["", None, "one two three", "one two three", " \n\t ", "it's  we'll　x \x85y <|endoftext|>\n\n z",
          "日本 語", "word " * 9000, "a b c a b c a b c\na b c\na b c", "A b C a b c A B C\na b c\na b c"]
@@ -154,3 +155,41 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
     assert {r["train_tokens"] for r in scored} == {160 * 121}
     assert [r["n_tokens"] for r in scored if r["doc_id"] is None] == [1]
+
+
+def removed_by_brute_force(texts, length):
+    """The text left of each, and how many runs went, from a count of every window."""
+    data = [(text or "").encode() for text in texts]
+    windows = Counter(text[i:i + length] for text in data for i in range(len(text) - length + 1))
+    out = []
+    for text in data:
+        gone = bytearray(len(text) + 1)
+        for i in range(len(text) - length + 1):
+            if windows[text[i:i + length]] > 1:
+                gone[i:i + length] = b"\1" * length
+        runs = sum(1 for a, b in zip(b"\0" + gone, gone) if b and not a)
+        out.append((len(text), bytes(c for c, g in zip(text, gone) if not g), runs))
+    return out
+
+
+@pytest.mark.parametrize("contents_per_key", [1000, 1])
+def test_repeats_equal_a_count_of_all_windows(spark, contents_per_key, monkeypatch):
+    monkeypatch.setattr(repeats, "CONTENTS_PER_KEY", contents_per_key)
+    draw = np.random.default_rng(5)
+    passages = ["".join(draw.choice(list("abcdé 日"), size)) for size in (150, 290, 300, 700)]
+    other = ["".join(draw.choice(list("abc xyz"), size)) for size in draw.integers(0, 500, 40)]
+    texts = [a + passages[i % 4] + b + (passages[3][i:i + 260] if i % 3 else "") for i, (a, b) in enumerate(zip(other, other[1:]))]
+    texts += ["", None, "x" * 299, "y" * 1300, "ab" * 400, "z" * 300, "z" * 300, texts[0], texts[0], passages[3] * 3]
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, row int, key int")
+    rows = sorted(repeats.remove_repeats(docs.repartition(5), 300).collect())
+    assert [(r["n_bytes"], bytes(r["kept"]), len(r["removed"])) for r in rows] == removed_by_brute_force(texts, 300)
+    assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_suffix_arrays_equal_sorted_suffixes():
+    draw = np.random.default_rng(3)
+    for letters in (1, 2, 3, 9) * 50:
+        texts = [[*draw.integers(1, letters + 1, draw.integers(1, 40)), 0] for _ in range(draw.integers(1, 5))]
+        text = np.concatenate(texts).astype(np.uint16)
+        suffixes = [text[i:].tolist() for i in range(len(text))]
+        assert suffix_array(text).tolist() == sorted(range(len(text)), key=suffixes.__getitem__)
