@@ -19,6 +19,7 @@ from hirelake.operators import reports as rp
 from hirelake.plans import backup as bk
 from hirelake.plans import loading as ld
 from hirelake.plans import migration as mg
+from hirelake.plans import refresh as rf
 from hirelake.session import new_run_folder
 from hirelake.sources import csv_drops as cd
 from hirelake.sources import sinks
@@ -301,6 +302,18 @@ def migrate_summary(spark: SparkSession, root: str) -> DataFrame:
     return mg.migrate_csv(store, _drops(spark, root), _beside(store, "rejects")).summary
 
 
+def refresh_store(spark: SparkSession, root: str) -> DataFrame:
+    """The hires of a fresh store after loading the CSV drops and applying the insert log."""
+    store = open_store(spark, root, "refresh")
+    return rf.refresh_store(store, _drops(spark, root), _batches(spark, root),
+                            _beside(store, "rejects"))
+
+
+def double_entered_hires(spark: SparkSession, root: str) -> DataFrame:
+    """Hires of the refreshed store that repeat an entry with a lower id."""
+    return rf.double_entries(refresh_store(spark, root))
+
+
 # JSON insert log ---------------------------------------------------------------------------
 
 def _batches(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ old state is never overwritten while a plan still reads it.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from hirelake.functions import text as tx
 from hirelake.operators import changes as ch
 from hirelake.sources import avro
-from hirelake.specs import SPECS, TABLE_ORDER, LoadAborted, spec_for
+from hirelake.specs import DIMENSION_NAME, SPECS, TABLE_ORDER, LoadAborted, spec_for
 from hirelake.storage import CommitFolder, TableStore
 
 BACKUP_RESULT_SCHEMA = "table_name string, status string, rows bigint"
@@ -115,6 +116,24 @@ def restore_from_backup(store: TableStore, backup_root: str, table: str) -> Data
     return restore_from_rows(store, table, read_backup(store.spark, backup_root, table))
 
 
+def restore_all(store: TableStore, backup_root: str, hires: DataFrame) -> DataFrame:
+    """Restore the dimensions from their Avro backups, then the hires from backup rows.
+
+    If the hires fail a check they stay as they are, and the dimensions stay restored. Returns the
+    rows of all tables: table_name, id, name, and the columns that only hires have.
+    """
+    for table in ("departments", "jobs"):
+        restore_from_backup(store, backup_root, table)
+    try:
+        restore_from_rows(store, "hired_employees", hires)
+    except LoadAborted as refused:
+        logging.getLogger(__name__).warning("hires stay unrestored: %s", refused)
+    tables = {t: store.read(t, SPECS[t].schema).withColumn("table_name", F.lit(t)) for t in TABLE_ORDER}
+    renamed = [tables[t].withColumnRenamed(DIMENSION_NAME.get(t, "name"), "name") for t in TABLE_ORDER]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), renamed).select(
+        "table_name", *SPECS["hired_employees"].column_names)
+
+
 def append_from_backup(store: TableStore, backup: DataFrame) -> DataFrame:
     """Append the backed-up hires whose ids are no longer stored; stored rows stay as they are."""
     spec = SPECS["hired_employees"]
