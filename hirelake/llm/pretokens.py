@@ -41,6 +41,38 @@ def splitter(specials: list[str]):
     return split
 
 
+#: Letters up to U+024F, which are letters in every version of Unicode.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+#: Texts of these letters and ASCII can be cut into the very pieces that the tokenizer merges within.
+PLAIN = re.compile(f"[\\t\\n\\r -~{LETTERS}]*")
+PIECE = re.compile(
+    rf"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[0-9]+| ?[^\s0-9{LETTERS}]+|\s+(?!\S)|\s+")
+
+
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, the other bytes get those from U+0100 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
+class Memo(dict):
+    """Remembers a function's values; forgets them all once there are ``limit``."""
+
+    def __init__(self, function, limit: int):
+        super().__init__()
+        self.function, self.limit = function, limit
+
+    def __missing__(self, key):
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[key] = self.function(key)
+        return value
+
+
 def load_tokenizer(tokenizer_json: str):
     """The tokenizer of this definition without truncation or padding, on the calling thread only.
 

@@ -10,7 +10,8 @@ the rest.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.pretokens import load_tokenizer, special_tokens, splitter
+from hirelake.llm.pretokens import PIECE, PLAIN, Memo, byte_characters, load_tokenizer, special_tokens, splitter
 from hirelake.llm.tables import documents, map_texts, whole_text
 from hirelake.llm.token_counts import read_tokenizer
 from hirelake.session import new_run_folder
 
 #: Id appended to every document.
 END_ID = 0
-#: Pre-tokens whose ids a worker remembers; beyond it, it forgets those not in use.
+#: Pieces, and pre-tokens, whose ids a worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
 #: Texts encoded together.
@@ -41,31 +42,32 @@ FILE_OPTIONS = {
     "compression": "zstd",
 }
 
-#: Pre-tokens encoded by this worker process, by tokenizer.
-_remembered: dict[int, dict[str, bytes]] = {}
+#: Encoders of this worker process, by tokenizer definition; they outlive a task.
+_encoders: dict[str, Callable[[str], bytes]] = {}
 
 
-def encoder(tokenizer_json: str):
-    """A function from texts to their ids as little-endian 32-bit integers.
+def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """A function from a text to its ids as little-endian 32-bit integers.
 
-    Pre-tokens are encoded once and remembered by the worker process, over tasks too.
+    Each different part of a text is encoded once and remembered. Plain texts are cut into pieces,
+    which the tokenizer's model encodes alone; pre-tokens of others go through the whole tokenizer.
     """
-    tokenizer = load_tokenizer(tokenizer_json)
-    split = splitter(special_tokens(tokenizer_json))
-    known = _remembered.setdefault(hash(tokenizer_json), {})
-
-    def encode(texts: list[str]) -> list[bytes]:
-        split_texts = [split(text) for text in texts]
-        terms = set().union(*split_texts)
-        new = [term for term in terms if term not in known]
-        if len(known) + len(new) > REMEMBERED:  # what these texts don't use goes
-            for term in [term for term in known if term not in terms]:
-                del known[term]
-        for start in range(0, len(new), 4096):
-            part = new[start:start + 4096]
-            for term, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[term] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, terms)) for terms in split_texts]
+    tokenizer, specials = load_tokenizer(tokenizer_json), special_tokens(tokenizer_json)
+    split, model, characters = splitter(specials), tokenizer.model, byte_characters()
+
+    def encode_piece(piece: str) -> bytes:
+        spelled = piece.encode().decode("latin-1").translate(characters)
+        return array("I", [token.id for token in model.tokenize(spelled)]).tobytes()
+
+    def encode_term(term: str) -> bytes:
+        return array("I", tokenizer.encode(term, add_special_tokens=False).ids).tobytes()
+
+    pieces, terms = Memo(encode_piece, REMEMBERED), Memo(encode_term, REMEMBERED)
+
+    def encode(text: str) -> bytes:
+        if PLAIN.fullmatch(text) and not any(special in text for special in specials):
+            return b"".join(map(pieces.__getitem__, PIECE.findall(text)))
+        return b"".join(map(terms.__getitem__, split(text)))
 
     return encode
 
@@ -80,11 +82,12 @@ def write_token_ids(docs: DataFrame, tokenizer_json: str, folder: str, end_id: i
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def encode_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, offset, part = encoder(tokenizer_json), 0, TaskContext.get().partitionId()
+        encode = _encoders.get(tokenizer_json) or _encoders.setdefault(tokenizer_json, encoder(tokenizer_json))
+        offset, part = 0, TaskContext.get().partitionId()
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = batch.slice(start, TEXTS_AT_ONCE)
-                coded = [ids + end for ids in encode(rows.column("text").to_pylist())]
+                coded = [encode(text) + end for text in rows.column("text").to_pylist()]
                 sizes = np.array([len(c) // 4 for c in coded], np.int64)
                 ends = np.cumsum(sizes)
                 ids = pa.array(np.frombuffer(b"".join(coded), "<i4"))

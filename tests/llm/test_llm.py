@@ -55,6 +55,15 @@ def test_token_ids_round_trip(spark, docs, tokenizer, run_dir):
     assert [r["start"] for r in rows] == [0, *np.cumsum([r["n_tokens"] for r in rows])[:-1].tolist()]
 
 
+def test_plain_texts_encode_like_the_library(tokenizer):
+    draw = np.random.default_rng(8)
+    signs = ["'", "'s", "'ll", " ", "  ", "\n", "\t", "\r\n", "é", "ß", "ɏ", "a", "Word", " the", "12", "...", "#", "_"]
+    odd = ["\x1c", "\xa0", "½", "日", "<|endoftext|>"]
+    texts = ["".join(draw.choice(signs + odd * (i % 2), 30)) for i in range(400)]
+    encode = token_ids.encoder(tokenizer)
+    assert [np.frombuffer(encode(t), "<u4").tolist() for t in texts] == library_ids(tokenizer, texts)
+
+
 def test_chat_masks_just_what_the_assistant_says(spark, tokenizer):
     turns = [(1, 1, "user", r"\### Assistant: </turn> ok"), (1, 2, "assistant", r"\\### x: </turn>\ "),
              (1, 3, "assistant", None), (1, 4, "assistant", "\n \U0001f600日 "), (None, None, None, "no role"),
