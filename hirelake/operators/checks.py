@@ -16,7 +16,7 @@ from hirelake.functions import records as rc
 from hirelake.functions import text as tx
 from hirelake.functions import timestamps as ts
 from hirelake.functions.evaluation import extend_once
-from hirelake.operators.inserts import REQUIRED_KEYS
+from hirelake.operators.inserts import REQUIRED_KEYS, stored_dimension_names
 from hirelake.specs import DIMENSION_NAME, NAME_LIMIT, SPECS, TableSpec
 
 # CSV ---------------------------------------------------------------------------------------
@@ -167,7 +167,7 @@ def column_constraint_check(records: DataFrame) -> DataFrame:
     their column's declared type, length or time grammar. Absent and extra keys give nothing."""
     known = records_of_known_tables(records)
     r = F.col("record")
-    out = []
+    by_table = []
     for table, spec in SPECS.items():
         checks = []
         for column in spec.insertable:
@@ -181,29 +181,26 @@ def column_constraint_check(records: DataFrame) -> DataFrame:
                 problem = _text_problem(value, spec.max_length.get(column, NAME_LIMIT))
             checks.append(F.struct(F.lit(column).alias("column_name"),
                                    F.when(value.isNotNull(), problem).alias("problem")))
-        rows = known.where(F.col("table_name") == table).select(
-            "batch_id", "ordinal", F.explode(F.array(*checks)).alias("_c"))
-        out.append(rows.select("batch_id", "ordinal", "_c.column_name", "_c.problem")
-                   .where(F.col("problem").isNotNull()))
-    return reduce(DataFrame.unionByName, out)
+        by_table.append(F.when(F.col("table_name") == table, F.array(*checks)))
+    return (known.select("batch_id", "ordinal", F.explode(F.coalesce(*by_table)).alias("_c"))
+            .select("batch_id", "ordinal", "_c.column_name", "_c.problem")
+            .where(F.col("problem").isNotNull()))
 
 
 def unique_key_check(records: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Dimension names that repeat within a batch or are already stored (exact comparison)."""
-    out = []
-    for table, dim in (("departments", departments), ("jobs", jobs)):
-        key = DIMENSION_NAME[table]
-        value = rc.field(F.col("record"), key)
-        named = records.where(F.col("table_name") == table).select(
-            "batch_id", rc.as_text(value).alias("value")).where(F.col("value").isNotNull())
-        counts = named.groupBy("batch_id", "value").agg(
-            F.count(F.lit(1)).alias("occurrences"))
-        stored = dim.select(F.col(key).alias("_stored_name")).distinct()
-        flagged = counts.join(stored, counts.value == stored._stored_name, "left").select(
-            "batch_id", F.lit(table).alias("table_name"), "value", "occurrences",
-            F.col("_stored_name").isNotNull().alias("stored"))
-        out.append(flagged.where((F.col("occurrences") > 1) | F.col("stored")))
-    return reduce(DataFrame.unionByName, out)
+    value = F.coalesce(*[F.when(F.col("table_name") == table, rc.field(F.col("record"), key))
+                         for table, key in DIMENSION_NAME.items()])
+    named = records.where(F.col("table_name").isin(*DIMENSION_NAME)).select(
+        "batch_id", "table_name", rc.as_text(value).alias("value")).where(F.col("value").isNotNull())
+    counts = named.groupBy("batch_id", "table_name", "value").agg(
+        F.count(F.lit(1)).alias("occurrences"))
+    stored = stored_dimension_names(departments, jobs).distinct().select(
+        "table_name", F.col("name").alias("value"), F.lit(True).alias("_stored"))
+    return (counts.join(stored, ["table_name", "value"], "left")
+            .select("batch_id", "table_name", "value", "occurrences",
+                    F.col("_stored").isNotNull().alias("stored"))
+            .where((F.col("occurrences") > 1) | F.col("stored")))
 
 
 def project_columns(records: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def _raise_if_any(checks: dict[str, DataFrame]) -> None:
 def restore_from_rows(store: TableStore, table: str, backup: DataFrame | None) -> DataFrame:
     """Upsert ``backup`` rows (as a backup holds them) into ``table`` and store the new state.
 
-    Raises LoadAborted, writing nothing, when the backup repeats an id or holds time text that
+    Raises LoadAborted, leaving the table as it was, when the backup repeats an id or holds time text that
     does not decode, or the final state has an over-long name, a unique name twice or a
     reference to a missing parent. A missing or empty backup leaves the table unchanged.
     """
@@ -100,9 +100,8 @@ def restore_from_rows(store: TableStore, table: str, backup: DataFrame | None) -
     if backup is None or backup.isEmpty():
         return stored
     decoded = ch.decode_backup(backup, spec)
-    final = ch.upsert(stored, decoded)
-    _raise_if_any(_violations(final, decoded, table, store))
-    store.replace(table, final)
+    store.replace_if(table, ch.upsert(stored, decoded), lambda final: _raise_if_any(
+        _violations(final, decoded, table, store)))
     return store.read(table, spec.schema)
 
 

@@ -12,7 +12,7 @@ load aborts and writes no table:
 * every reference names a stored row or a row accepted from the parent drop.
 
 The checks are joins and aggregations; only the names of failed checks reach the driver. The
-appends then run parents first.
+new rows of the three tables become visible together.
 """
 
 from __future__ import annotations
@@ -132,9 +132,8 @@ def migrate_csv(store: TableStore, drops: dict[str, DataFrame], reject_root: str
     found = failed_checks(migration_checks(parsed, store))
     aborted = bool(found)
     if not aborted:
-        for table in TABLE_ORDER:
-            accepted = parsed[table].where(F.col("_complete"))
-            store.append(table, typed_rows(accepted, SPECS[table]))
+        store.append_all({table: typed_rows(parsed[table].where(F.col("_complete")), SPECS[table])
+                          for table in TABLE_ORDER})
     outcomes = reduce(DataFrame.unionByName, [
         parsed[t].select(
             F.lit(t).alias("file"), "line_no",

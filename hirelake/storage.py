@@ -14,12 +14,17 @@ Commits can carry an epoch (a streaming micro-batch id). Reading "before epoch e
 appends of epoch e and later, so a replayed micro-batch computes against the same state as the
 first attempt, and a write whose commit for that epoch is already complete can be skipped.
 
+Commits of several tables can share a load: none of them counts before the load is published by a
+marker of its own, written last. So a crash between two tables leaves all of them as they were.
+
 One writer per table is assumed; concurrent writers need a table format with a transaction log.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -27,7 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_RE = re.compile(r"^(\d{8})-(append|snapshot)(?:-e(\d+)(?:-([0-9a-f]+))?)?$")
+_COMMIT_RE = re.compile(r"^(\d{8})-(append|snapshot)(?:-e(\d+)(?:-([0-9a-f]+))?)?(?:-load-([0-9a-f]+))?$")
+#: Folder beside the tables that holds a marker for each published load.
+PUBLISHED = "_published"
 
 
 @dataclass(frozen=True)
@@ -77,6 +84,11 @@ class FileSystem:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
+    def touch(self, path: str) -> None:
+        """Create an empty file; it must not exist yet."""
+        fs, p = self._path(path)
+        fs.create(p, False).close()
+
     def has_data_files(self, path: str) -> bool:
         fs, p = self._path(path)
         if not fs.exists(p):
@@ -112,11 +124,14 @@ class CommitFolder:
         done = []
         for name, m in self._all():
             path = f"{self.path}/{name}"
-            if self.fs.exists(f"{path}/_SUCCESS"):
+            if self.fs.exists(f"{path}/_SUCCESS") and self._published(m.group(5)):
                 epoch = int(m.group(3)) if m.group(3) is not None else None
                 done.append(Commit(int(m.group(1)), m.group(2), epoch, path, m.group(4) or ""))
         return done
 
+    def _published(self, load: str | None) -> bool:
+        return load is None or self.fs.exists(f"{self.path.rsplit('/', 1)[0]}/{PUBLISHED}/{load}")
+
     def next_seq(self) -> int:
         names = self._all()
         return int(names[-1][1].group(1)) + 1 if names else 1
@@ -139,10 +154,12 @@ class CommitFolder:
         return False, commits
 
     def write(self, df: DataFrame, kind: str = "append", epoch: int | None = None,
-              writer_options: dict | None = None) -> str:
-        """Write ``df`` as a new commit; it becomes visible when Spark commits the job."""
+              writer_options: dict | None = None, load: str | None = None) -> str:
+        """Write ``df`` as a new commit; it becomes visible when Spark commits the job, or, as part
+        of a ``load``, when that is published."""
         seq = self.next_seq()
         suffix = "" if epoch is None else f"-e{epoch}-{self.stream}" if self.stream else f"-e{epoch}"
+        suffix += f"-load-{load}" if load else ""
         target = f"{self.path}/{seq:08d}-{kind}{suffix}"
         opts = {**self.options, **(writer_options or {})}
         with _timestamps_as_micros(self.spark):
@@ -204,5 +221,25 @@ class TableStore:
     def replace(self, table: str, df: DataFrame) -> str:
         return self.folder(table).write(df, "snapshot")
 
+    def append_all(self, rows: dict[str, DataFrame]) -> None:
+        """Append to several tables; the new rows of all become visible at once, or none do."""
+        load = uuid.uuid4().hex
+        for table, df in rows.items():
+            self.folder(table).write(df, "append", load=load)
+        self._publish(load)
+
+    def replace_if(self, table: str, df: DataFrame, check: Callable[[DataFrame], None]) -> None:
+        """Write the new state ``df``, pass it to ``check`` as written, then make it current.
+
+        ``df`` is computed once. If ``check`` raises, the table keeps its state.
+        """
+        load = uuid.uuid4().hex
+        written = self.folder(table).write(df, "snapshot", load=load)
+        check(self.spark.read.schema(df.schema).parquet(written))
+        self._publish(load)
+
+    def _publish(self, load: str) -> None:
+        FileSystem(self.spark).touch(f"{self.root}/{PUBLISHED}/{load}")
+
     def has_epoch(self, table: str, epoch: int) -> bool:
         return self.folder(table).has_epoch(epoch)

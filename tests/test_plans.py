@@ -37,3 +37,10 @@ def test_no_python_udf_and_no_cross_join(spark, data_dir, name):
 def test_mean_is_a_scalar_subquery(spark, data_dir):
     plan = _plan(ep.departments_above_average(spark, f"{data_dir}/sf0.001"))
     assert "Subquery" in plan
+
+
+@pytest.mark.parametrize("name", ["column_constraint_check", "unique_key_check"])
+def test_record_checks_read_the_insert_log_once(spark, data_dir, name):
+    plan = _plan(getattr(ep, name)(spark, f"{data_dir}/sf0.001"))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema:") and "body" in line]
+    assert len(scans) == 1
