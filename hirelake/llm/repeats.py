@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.repeat_windows import keyed_windows
 from hirelake.llm.suffix_array import repeated_starts
-from hirelake.llm.tables import documents, map_texts, stored, whole_text
+from hirelake.llm.tables import documents, map_texts, stored, stored_for_now, whole_text
 
 LENGTH = 400
 #: Bytes keyed together, and bytes sorted in one array (more only for a single key or text).
@@ -136,23 +137,28 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     Spans may touch or overlap; together they cover each byte of every repeated window.
     """
     windows = stored(map_texts(rows.select("row", "text"), _find_windows(length), WINDOWS), "windows")
-    contents = windows.groupBy("key", "content").agg(
+    grouped = windows.groupBy("key", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "first", "last")).alias("place"))
-    contents = stored(contents.select("key", "content", "copies", "place.*"), "window-contents")
-    keys = contents.groupBy("key").agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("n_contents")).where("n > 1")
-    shared = contents.join(keys, "key").withColumn("crowded", F.col("n_contents") > CONTENTS_PER_KEY)
-    # The list of a text's windows is never longer than the text.
-    places = shared.groupBy("row").agg(F.collect_list(F.struct(*FIELDS, "first", "last")).alias("places"))
-    cut = stored(map_texts(rows.join(places, "row").select("text", "places"), _cut_windows(length),
-                           "key long, content long, copies long, crowded boolean, bytes binary"), "shared-windows")
-
-    sorted_ = cut.where("not crowded").repartition("key").sortWithinPartitions("key").mapInArrow(
-        _sort_shards(length), FOUND)
-    single = map_texts(cut.where("crowded"), _hash_windows(length),
-                       "key long, content long, copies long, at int, digest binary")
-    twice = single.groupBy("digest").agg(F.sum("copies").alias("n")).where("n > 1").select("digest")
-    compared = single.join(twice, "digest").select("key", "content", F.col("at").alias("from"), F.col("at").alias("to"))
-    found = stored(sorted_.unionByName(compared), "repeated-windows")
+    with ExitStack() as steps:
+        contents = steps.enter_context(
+            stored_for_now(grouped.select("key", "content", "copies", "place.*"), "window-contents"))
+        keys = contents.groupBy("key").agg(
+            F.sum("copies").alias("n"), F.count(F.lit(1)).alias("n_contents")).where("n > 1")
+        shared = contents.join(keys, "key").withColumn("crowded", F.col("n_contents") > CONTENTS_PER_KEY)
+        # The list of a text's windows is never longer than the text.
+        places = shared.groupBy("row").agg(F.collect_list(F.struct(*FIELDS, "first", "last")).alias("places"))
+        cut = steps.enter_context(stored_for_now(
+            map_texts(rows.join(places, "row").select("text", "places"), _cut_windows(length),
+                      "key long, content long, copies long, crowded boolean, bytes binary"), "shared-windows"))
+
+        sorted_ = cut.where("not crowded").repartition("key").sortWithinPartitions("key").mapInArrow(
+            _sort_shards(length), FOUND)
+        single = map_texts(cut.where("crowded"), _hash_windows(length),
+                           "key long, content long, copies long, at int, digest binary")
+        twice = single.groupBy("digest").agg(F.sum("copies").alias("n")).where("n > 1").select("digest")
+        compared = single.join(twice, "digest").select(
+            "key", "content", F.col("at").alias("from"), F.col("at").alias("to"))
+        found = stored(sorted_.unionByName(compared), "repeated-windows")
     return windows.join(found, ["key", "content"]).select(
         "row", (F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to") + length).alias("end"))
 

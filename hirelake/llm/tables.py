@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +31,24 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Cuts the lineage, so a lost executor costs a read and not a recomputation, and a result that
     depends on how rows were dealt to tasks is fixed before two steps use it.
     """
+    return _stored_in(new_run_folder(df.sparkSession, label), df)
+
+
+@contextmanager
+def stored_for_now(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for a table that only the ``with`` block reads: its files go with it."""
     spark = df.sparkSession
     folder = new_run_folder(spark, label)
+    try:
+        yield _stored_in(folder, df)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _stored_in(folder: str, df: DataFrame) -> DataFrame:
     df.write.option("compression", "zstd").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def whole_text(column: str = "text") -> Column:
