@@ -26,8 +26,9 @@ from hirelake.session import new_run_folder
 
 #: Id appended to every document.
 END_ID = 0
-#: Pieces, and pre-tokens, whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Pieces, and pre-tokens of other texts, whose ids a worker remembers before it starts afresh.
+PIECES_REMEMBERED = 1_000_000
+TERMS_REMEMBERED = 200_000
 
 #: Texts encoded together.
 TEXTS_AT_ONCE = 500
@@ -62,7 +63,7 @@ def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     def encode_term(term: str) -> bytes:
         return array("I", tokenizer.encode(term, add_special_tokens=False).ids).tobytes()
 
-    pieces, terms = Memo(encode_piece, REMEMBERED), Memo(encode_term, REMEMBERED)
+    pieces, terms = Memo(encode_piece, PIECES_REMEMBERED), Memo(encode_term, TERMS_REMEMBERED)
 
     def encode(text: str) -> bytes:
         if PLAIN.fullmatch(text) and not any(special in text for special in specials):
