@@ -166,6 +166,17 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert [r["n_tokens"] for r in scored if r["doc_id"] is None] == [1]
 
 
+def test_language_model_knows_which_word_follows_which(spark):
+    draw = np.random.default_rng(4)
+    chain = [" ".join(f"w{(start + step * 7) % 50}" for step in range(60)) for start in draw.integers(0, 50, 100)]
+    shuffled = [" ".join(draw.permutation(text.split())) for text in chain[:20]]
+    docs = spark.createDataFrame(list(enumerate(chain + shuffled)), "doc_id long, text string")
+    scores = {r["doc_id"]: r for r in language_model.score_texts(docs, F.col("doc_id").between(20, 99)).collect()}
+    for i in range(20):
+        assert scores[i]["score"] > scores[100 + i]["score"] + 50
+        assert abs(scores[i]["base_score"] - scores[100 + i]["base_score"]) < 1e-9
+
+
 def removed_by_brute_force(texts, length):
     """The text left of each, and how many runs went, from a count of every window."""
     data = [(text or "").encode() for text in texts]
