@@ -1,13 +1,13 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 A fixed base rule rejects very short and very repetitive texts. Beyond it, four signals can reject
-a document, each above a cutoff. A cutoff is used only where labelled good documents show that it
-rejects few of them: per language and signal, cutoffs are tried from the loosest to the strictest,
-and one is certified while the exact binomial probability of seeing so few false rejections, were
-their true rate at the limit, stays under the error level. Trying them in a fixed order needs no
-correction within a signal; the error level is divided by the number of signals and languages
-(Bonferroni), so all guarantees hold together. A language with few labels certifies nothing and
-keeps everything that passes the base rule.
+a document, each above a cutoff. Cutoffs are used only where labelled good documents show that they
+reject few of them: per language, one sequence of joint cutoffs for all signals is tried from the
+loosest to the strictest, and a step is certified while the exact binomial probability of seeing so
+few false rejections, were their true rate at the limit, stays under the error level. Trying steps in
+a fixed order needs no correction; the error level is divided by the number of languages only
+(Bonferroni), so all guarantees hold together. A language with too few labels for any step keeps
+everything that passes the base rule; with four languages, 86 good documents can be enough.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ MAX_REPEAT_PERCENT = 50
 FALSE_REJECTION_LIMIT = 0.05
 #: Probability that any of the guarantees fails.
 ERROR_LEVEL = 0.05
-#: Cutoffs tried for each signal, loosest first.
+#: Cutoffs of each signal, loosest first.
 CUTOFFS = {
     "symbols_per_word": (2.0, 1.0, 0.5, 0.2, 0.1, 0.05),
     "repeat_share": (0.9, 0.7, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1),
@@ -94,27 +94,43 @@ def signals() -> dict[str, Column]:
             "dup_line_share": F.col("n_dup_lines") / lines, "chars_per_word": F.col("word_chars") / words}
 
 
+def joint_cutoffs() -> list[dict[str, float]]:
+    """Cutoffs of all signals, loosest first; each step tightens one signal, all in even pace."""
+    moves = sorted((step / (len(cutoffs) - 1), name, cutoff) for name, cutoffs in CUTOFFS.items()
+                   for step, cutoff in enumerate(cutoffs) if step)
+    steps = [{name: cutoffs[0] for name, cutoffs in CUTOFFS.items()}]
+    for _, name, cutoff in moves:
+        steps.append(steps[-1] | {name: cutoff})
+    return steps
+
+
+def _exceeds(cutoffs: dict[str, float | Column]) -> Column:
+    """Whether any signal is above its cutoff."""
+    exceeds = F.lit(False)
+    for name, cutoff in cutoffs.items():
+        exceeds = exceeds | (F.col(name) > cutoff)
+    return exceeds
+
+
 def certified_cutoffs(good: DataFrame, limit: float = FALSE_REJECTION_LIMIT,
                       error: float = ERROR_LEVEL) -> DataFrame:
     """One row per ``stratum`` with the strictest certified cutoff of each signal, or null.
 
     ``good`` holds the signals of labelled good documents. False rejections are counted for all
-    cutoffs in one aggregation, so a stratum of any size costs one row per task.
+    steps in one aggregation, so a stratum of any size costs one row per task.
     """
-    trials = [(name, step, cutoff) for name, cutoffs in CUTOFFS.items() for step, cutoff in enumerate(cutoffs)]
+    steps = joint_cutoffs()
     counted = good.groupBy("stratum").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(F.col(name) > cutoff).alias(f"{name}_{step}") for name, step, cutoff in trials])
-    tried = counted.select("stratum", "n", F.count(F.lit(1)).over(Window.partitionBy()).alias("strata"), F.inline(F.array(*[
-        F.struct(F.lit(name).alias("signal"), F.lit(step).alias("step"), F.lit(cutoff).alias("cutoff"),
-                 F.col(f"{name}_{step}").alias("rejected")) for name, step, cutoff in trials])))
-    tail = binomial_tail(F.col("n"), F.col("rejected"), limit / len(CUTOFFS))
-    passed = tried.withColumn("passed", tail <= F.lit(error) / (F.col("strata") * len(CUTOFFS)))
-    so_far = Window.partitionBy("stratum", "signal").orderBy("step")
-    certified = passed.withColumn("certified", F.min("passed").over(so_far))
+        F.count(F.lit(1)).alias("n"), *[F.count_if(_exceeds(cutoffs)).alias(f"step_{i}") for i, cutoffs in enumerate(steps)])
+    # Counted before the steps become rows of their own.
+    strata = counted.withColumn("strata", F.count(F.lit(1)).over(Window.partitionBy()))
+    tried = strata.select("stratum", "n", "strata", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("step"), F.col(f"step_{i}").alias("rejected"),
+                 *[F.lit(cutoff).alias(name) for name, cutoff in cutoffs.items()]) for i, cutoffs in enumerate(steps)])))
+    passed = tried.withColumn("passed", binomial_tail(F.col("n"), F.col("rejected"), limit) <= F.lit(error) / F.col("strata"))
+    certified = passed.withColumn("certified", F.min("passed").over(Window.partitionBy("stratum").orderBy("step")))
     return certified.groupBy("stratum").agg(*[
-        F.min(F.when(F.col("certified") & (F.col("signal") == name), F.col("cutoff"))).alias(f"{name}_cutoff")
-        for name in CUTOFFS])
+        F.min(F.when(F.col("certified"), F.col(name))).alias(f"{name}_cutoff") for name in CUTOFFS])
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -130,9 +146,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scored = measured.withColumn("base_failed", failed).withColumns(signals())
     good_ids = labels.where("quality = 1").select("doc_id").distinct()
     cutoffs = certified_cutoffs(scored.where("not base_failed").join(good_ids, "doc_id", "left_semi"))
-    rejected = F.lit(False)
-    for name in CUTOFFS:
-        rejected = rejected | F.coalesce(F.col(name) > F.col(f"{name}_cutoff"), F.lit(False))
+    rejected = F.coalesce(_exceeds({name: F.col(f"{name}_cutoff") for name in CUTOFFS}), F.lit(False))
     joined = scored.join(cutoffs.withColumnRenamed("stratum", "of"), F.col("stratum").eqNullSafe(F.col("of")), "left")
     return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"))

@@ -104,6 +104,15 @@ def test_quality_rules_reject_junk_and_keep_good_texts(spark):
     assert unlabelled == 705
 
 
+def test_quality_rules_certify_cutoffs_from_few_labels(spark):
+    good = [(i, " ".join(f"w{i}x{j}" for j in range(60)), "abcd"[i % 4]) for i in range(4 * 86)]
+    junk = [(1000 + i, " ".join(f"v{i}x{j}###" for j in range(60)), "abcd"[i]) for i in range(4)]
+    docs = spark.createDataFrame(good + junk, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], 1) for r in good], "doc_id long, quality int")
+    kept = {r["doc_id"] for r in quality_rules.judge_quality(docs, labels).where("kept").collect()}
+    assert kept == {r[0] for r in good}
+
+
 def test_gray_index_links_like_brute_force():
     rng = np.random.default_rng(1)
     for size in (1, 2, 50, 900):
