@@ -37,27 +37,27 @@ def _bit(bits: Column, position: Column) -> Column:
     return byte.bitwiseAND(F.pow(F.lit(2), position % 8).cast("int")) > 0
 
 
-def exact_copies(docs: DataFrame) -> DataFrame:
-    """``doc_id, keep_id, group_size, kept`` for every row of ``docs`` (``doc_id``, ``text``).
+def exact_copies(docs: DataFrame, **more: Column) -> DataFrame:
+    """``doc_id, keep_id, group_size, kept`` and ``more`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Texts are equal when their bytes are (compared by length and SHA-256); a null text counts as
     empty. Of equal texts the largest ``doc_id`` stays. Rows that repeat that id are all marked
     kept, as are rows without an id whose group has no id at all (``keep_id`` is null there).
     """
     marked = evaluate_once(docs.select("doc_id", "text"), "doc_id", whole_text().alias("text"),
-                           _pair().alias("pair"))
+                           _pair().alias("pair"), *[column.alias(name) for name, column in more.items()])
     bits = F.broadcast(_repeated_pairs(docs))
     found = marked.join(bits, F.bitmap_bucket_number("pair") == F.col("bucket"), "left")
     may_repeat = F.coalesce(_bit(F.col("bits"), F.bitmap_bit_position("pair")), F.lit(False))
     hashed = stored(found.select("doc_id", F.when(may_repeat, F.unhex(F.sha2("text", 256))).alias("digest"),
-                                 F.octet_length("text").alias("n_bytes")), "exact-copies")
+                                 F.octet_length("text").alias("n_bytes"), *more), "exact-copies")
     groups = (hashed.where("digest is not null").groupBy("n_bytes", "digest")
               .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("copies")).where("copies > 1"))
     joined = hashed.join(groups, ["n_bytes", "digest"], "left")
     keep_id = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return joined.select("doc_id", keep_id.alias("keep_id"),
                          F.coalesce("copies", F.lit(1)).alias("group_size"),
-                         F.col("doc_id").eqNullSafe(keep_id).alias("kept"))
+                         F.col("doc_id").eqNullSafe(keep_id).alias("kept"), *more)
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
@@ -71,6 +71,4 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
 def document_exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the copy of its text that stays, and the text's SHA-256."""
-    docs = documents(spark, root)
-    digests = docs.select("doc_id", F.sha2(whole_text(), 256).alias("text_sha256"))
-    return exact_copies(docs).join(digests, "doc_id")
+    return exact_copies(documents(spark, root), text_sha256=F.sha2(whole_text(), 256))

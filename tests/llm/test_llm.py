@@ -88,6 +88,13 @@ def test_exact_copies(docs):
     assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [-1, 1, 3, 4, 5, 6, 7, 8, 9]
 
 
+def test_every_document_has_its_digest(docs, run_dir):
+    docs.write.parquet(f"{run_dir}/documents.parquet")
+    rows = exact_dedup.document_exact_copies(docs.sparkSession, run_dir).collect()
+    want = Counter((r["doc_id"], hashlib.sha256((r["text"] or "").encode()).hexdigest()) for r in docs.collect())
+    assert Counter((r["doc_id"], r["text_sha256"]) for r in rows) == want
+
+
 def test_binomial_tail(spark):
     got = spark.range(1).select(quality_rules.binomial_tail(F.lit(40).cast("long"), F.lit(3).cast("long"), 0.1)).first()[0]
     assert abs(got - sum(math.comb(40, i) * 0.1 ** i * 0.9 ** (40 - i) for i in range(4))) < 1e-12
