@@ -26,7 +26,7 @@ from hirelake.sources import sinks
 from hirelake.sources.batches import json_batch_scan as scan_batches
 from hirelake.sources.tables import read_raw, read_stored, table_path
 from hirelake.specs import SPECS, TABLE_ORDER, LoadAborted
-from hirelake.storage import TableStore
+from hirelake.store import Store
 
 DEFAULT_YEAR = 2021
 
@@ -161,16 +161,15 @@ def table_scan(spark: SparkSession, root: str) -> DataFrame:
 
 # Stores, backups and changes ---------------------------------------------------------------
 
-def open_store(spark: SparkSession, root: str, label: str) -> TableStore:
+def open_store(spark: SparkSession, root: str, label: str) -> Store:
     """A fresh store seeded with the stored tables under ``root``; writes go to a new folder."""
     folder = new_run_folder(spark, label)
-    return TableStore(spark, f"{folder}/store",
-                      {t: table_path(root, t) for t in TABLE_ORDER})
+    return Store(spark, f"{folder}/store", {t: table_path(root, t) for t in TABLE_ORDER})
 
 
-def _beside(store: TableStore, name: str) -> str:
+def _beside(store: Store, name: str) -> str:
     """A folder next to the store's own, in the same run folder."""
-    return f"{store.root.rsplit('/', 1)[0]}/{name}"
+    return f"{store.folder.rsplit('/', 1)[0]}/{name}"
 
 
 def _hire_backup(spark: SparkSession, root: str) -> DataFrame:
@@ -286,7 +285,7 @@ def reject_sink(spark: SparkSession, root: str) -> DataFrame:
     split = ck.null_row_split(parsed, spec).where(~F.col("accepted"))
     rejected = parsed.join(split, "line_no").select("line_no", "line", "reason")
     path = f"{new_run_folder(spark, 'rejects')}/hired_employees"
-    sinks.write_reject_log(spark, rejected, path)
+    sinks.write_reject_log(rejected, path)
     return sinks.read_reject_log(spark, path)
 
 
@@ -413,10 +412,8 @@ def json_records_sink(spark: SparkSession, root: str, year: int = DEFAULT_YEAR)
 
 def _run_stream(spark: SparkSession, root: str):
     from hirelake.streaming.inserts import InsertStream
-    folder = new_run_folder(spark, "stream")
-    stream = InsertStream(spark, TableStore(spark, f"{folder}/store",
-                                            {t: table_path(root, t) for t in TABLE_ORDER}),
-                          f"{folder}/checkpoint")
+    store = open_store(spark, root, "stream")
+    stream = InsertStream(spark, store, _beside(store, "checkpoint"))
     stream.run(table_path(root, "insert_batches"))
     return stream
 
@@ -430,7 +427,7 @@ def applied_batch_summaries(spark: SparkSession, root: str) -> DataFrame:
     """One summary per insert batch as it was applied, in arrival order, to a fresh store."""
     store = open_store(spark, root, "summaries")
     ld.apply_batches(store, _batches(spark, root))
-    return ld.applied_summaries(store)
+    return store.summaries()
 
 
 def hiring_trend(spark: SparkSession, root: str) -> DataFrame:

@@ -17,15 +17,14 @@ records from landing on one task before the shuffle.
 
 Applying many batches in order (each against the store the earlier ones left) is expressed the
 same way. Hires never change what later batches may do except through ids, which are prefix
-sums (see :mod:`hirelake.operators.ordering`). Dimension batches interact through names: a
-batch aborts if an earlier batch that was inserted holds one of its names. That greedy order is
-resolved by a distributed fixpoint over (name, batch) rows; every round settles at least the
-earliest open batch, and in practice one or two rounds settle all.
+sums (see :mod:`hirelake.operators.ordering`). Dimension batches interact through names
+(see :mod:`hirelake.operators.name_conflicts`).
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +32,9 @@ from pyspark.sql import functions as F
 from hirelake.functions import records as rc
 from hirelake.functions import timestamps as ts
 from hirelake.functions.evaluation import evaluate_once, extend_once
+from hirelake.operators.name_conflicts import settle_names
 from hirelake.operators.ordering import global_position
-from hirelake.operators.partitioning import materialize
+from hirelake.operators.partitioning import materialize, spread_rows, stored
 from hirelake.specs import DIMENSION_NAME, NAME_LIMIT, SPECS
 
 HIRE_KEYS = ("name", "hire_datetime", "department_id", "job_id")
@@ -70,16 +70,12 @@ def _lookup(records: DataFrame, ids: DataFrame, ref: str, tag: str) -> DataFrame
         f"_{tag}_ok", F.col(f"_{tag}_id").isNotNull()).drop(f"_{tag}_id", f"_{tag}_avail")
 
 
-def evaluate_hires(records: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Outcome and abort cause of each hire record.
-
-    ``departments`` and ``jobs`` come from :func:`dimension_availability`. A reference resolves
-    when the id exists and was available before the record's batch.
-    """
+def parse_hires(records: DataFrame) -> DataFrame:
+    """The fields of each hire record, and what their JSON types say about them."""
     fields = rc.with_fields(records, list(HIRE_KEYS))
     name, when_ = rc.Field("name"), rc.Field("hire_datetime")
     dep, job = rc.Field("department_id"), rc.Field("job_id")
-    staged = evaluate_once(
+    return evaluate_once(
         fields, "batch_id", "table_name", "arrived_at", "ordinal", "record",
         (~_all([rc.Field(k).present for k in HIRE_KEYS])).alias("_missing"),
         when_.is_text.alias("_time_text"),
@@ -90,7 +86,15 @@ def evaluate_hires(records: DataFrame, departments: DataFrame, jobs: DataFrame)
         (~job.is_integer & ~job.is_null).alias("_job_bad"),
         name.text.alias("name_text"),
         name.is_text.alias("_name_text"))
-    looked = _lookup(_lookup(staged, departments, "department_ref", "dep"), jobs, "job_ref", "job")
+
+
+def judge_hires(parsed: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Outcome and abort cause of each parsed hire record.
+
+    ``departments`` and ``jobs`` come from :func:`dimension_availability`. A reference resolves
+    when the id exists and was available before the record's batch.
+    """
+    looked = _lookup(_lookup(parsed, departments, "department_ref", "dep"), jobs, "job_ref", "job")
     missing = F.col("_missing")
     reach_time = ~missing
     time_abort = reach_time & ~F.col("_time_text")
@@ -181,7 +185,8 @@ def finalize(evaluated: DataFrame, verdict: DataFrame) -> DataFrame:
 
 
 def split_records(records: DataFrame, table: str) -> DataFrame:
-    return records.where(F.col("table_name") == table)
+    """The records for one table, dealt out evenly."""
+    return spread_rows(records.where(F.col("table_name") == table))
 
 
 def judge_alone(records: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -192,7 +197,7 @@ def judge_alone(records: DataFrame, departments: DataFrame, jobs: DataFrame) ->
     """
     dep_ids = dimension_availability(departments)
     job_ids = dimension_availability(jobs)
-    hires = evaluate_hires(split_records(records, "hired_employees"), dep_ids, job_ids)
+    hires = judge_hires(parse_hires(split_records(records, "hired_employees")), dep_ids, job_ids)
     dims = evaluate_dimensions(records)
     names = stored_dimension_names(departments, jobs)
     causes = repeated_names(dims).unionByName(stored_names(dims, names))
@@ -214,90 +219,69 @@ def number_records(rows: DataFrame, start: Column, per_table: bool = False) -> D
                            partition_cols=parts).drop("_arr", "_bid")
 
 
-def resolve_dimension_batches(evaluated: DataFrame, stored: DataFrame,
-                              max_rounds: int | None = None) -> DataFrame:
+def resolve_dimension_batches(evaluated: DataFrame, names: DataFrame) -> DataFrame:
     """(batch_id, aborted) for dimension batches applied in order against a growing name set.
 
-    A batch aborts on a record-level fault, a repeated name, a name stored at the start, or a
-    name that an earlier inserted batch added. The fixpoint: per name, the earliest inserted
-    batch and the earliest batch not yet aborted; an open batch aborts when an inserted batch
-    before it shares a name, and is inserted when it is the earliest live batch for all its
-    names. Lineage is cut every round with a reliable checkpoint.
+    A batch aborts on a record-level fault, a repeated name, a name stored at the start (``names``),
+    or a name that an earlier inserted batch added.
     """
-    local = verdicts(evaluated, reduce(DataFrame.unionByName, [
-        repeated_names(evaluated), stored_names(evaluated, stored)]))
-    batches = (evaluated.select("batch_id", "arrived_at").distinct()
-               .join(local, "batch_id").withColumn("_key", batch_order()))
-    names = (evaluated.where((F.col("outcome") == "pass") & F.col("name_text").isNotNull())
-             .select("batch_id", "table_name", "name_text").distinct())
-    live = names.join(local.where(~F.col("aborted")).select("batch_id"), "batch_id", "left_semi")
-    shared = (live.groupBy("table_name", "name_text").agg(F.count(F.lit(1)).alias("_batches"))
-              .where("_batches > 1").select("table_name", "name_text"))
-    contested = (live.join(shared, ["table_name", "name_text"], "left_semi")
-                 .select("batch_id").distinct()
-                 .withColumn("_contested", F.lit(True)))
-    status = (batches.join(contested, "batch_id", "left")
-              .select("batch_id", "_key",
-                      F.when(F.col("aborted"), "aborted")
-                      .when(F.col("_contested").isNull(), "inserted").alias("status")))
-    status = materialize(status)
-    rounds = 0
-    while status.where(F.col("status").isNull()).limit(1).count() > 0:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError("dimension batches did not settle")
-        tagged = names.join(status, "batch_id")
-        per_name = tagged.groupBy("table_name", "name_text").agg(
-            F.min(F.when(F.col("status") == "inserted", F.col("_key"))).alias("_first_ins"),
-            F.min(F.when(F.col("status").isNull() | (F.col("status") == "inserted"),
-                         F.col("_key"))).alias("_first_live"))
-        open_rows = tagged.where(F.col("status").isNull()).join(
-            per_name, ["table_name", "name_text"])
-        decided = open_rows.groupBy("batch_id").agg(
-            F.max(F.col("_first_ins") < F.col("_key")).alias("_blocked"),
-            F.min(F.col("_first_live") == F.col("_key")).alias("_first"))
-        status = (status.join(decided, "batch_id", "left")
-                  .select("batch_id", "_key",
-                          F.when(F.col("status").isNotNull(), F.col("status"))
-                          .when(F.col("_blocked"), "aborted")
-                          .when(F.col("_first"), "inserted").alias("status")))
-        status = materialize(status)
-    return status.select("batch_id", (F.col("status") == "aborted").alias("aborted"))
+    alone = materialize(verdicts(evaluated, repeated_names(evaluated).unionByName(stored_names(evaluated, names))))
+    live = evaluated.where((F.col("outcome") == "pass") & F.col("name_text").isNotNull()).join(
+        alone.where("not aborted"), "batch_id", "left_semi")
+    return alone.join(settle_names(live), "batch_id", "left").select(
+        "batch_id", (F.col("aborted") | F.coalesce("lost", F.lit(False))).alias("aborted"))
+
+
+def resolve_references(hires: DataFrame, available: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The entries of ``available`` that the hires refer to, for each dimension.
+
+    Each id is looked up once, however many hires have it. What is found is stored, so the planner
+    knows its size and sends it to the hires, instead of gathering the hires by department and job.
+    """
+    refs = {"departments": "department_ref", "jobs": "job_ref"}
+    used = hires.select(F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.col(ref).alias("id"))
+                                            for t, ref in refs.items()])).alias("_r")).select("_r.*").distinct()
+    known = reduce(DataFrame.unionByName, [df.withColumn("table_name", F.lit(t)) for t, df in available.items()])
+    found = stored(used.join(known, ["table_name", "id"]), "references")
+    return {t: found.where(F.col("table_name") == t).select("id", "_avail") for t in refs}
+
+
+class Applied(NamedTuple):
+    """Records after their batches were applied in order."""
+
+    outcomes: DataFrame    # every record with its final outcome
+    numbered: DataFrame    # the same, with the new id of each inserted record
 
 
 def apply_in_order(records: DataFrame, departments: DataFrame, jobs: DataFrame,
-                   hires: DataFrame) -> DataFrame:
+                   hires: DataFrame) -> Applied:
     """Every batch applied once in (arrived_at, batch_id) order, each seeing the earlier ones.
 
-    Returns the evaluated records with final ``outcome``, ``batch_aborted`` and the new ``id``
-    of inserted records. Dimension ids and names inserted by earlier batches count as stored
-    for later ones; hire ids continue from the highest stored hire id.
+    Dimension ids and names inserted by earlier batches count as stored for later ones; hire ids
+    continue from the highest stored hire id. Records are kept as JSON text.
     """
-    dims = evaluate_dimensions(records)
+    as_text = F.to_json("record")
+    dims = materialize(evaluate_dimensions(records).withColumn("record", as_text))
     verdict = resolve_dimension_batches(dims, stored_dimension_names(departments, jobs))
-    final_dims = finalize(dims, verdict)
+    final_dims = materialize(finalize(dims, verdict))
     starts = {t: next_id(dim, SPECS[t].start_id).scalar()
               for t, dim in (("departments", departments), ("jobs", jobs))}
     start = F.when(F.col("table_name") == "departments", starts["departments"]) \
         .otherwise(starts["jobs"])
     inserted_dims = number_records(final_dims.where(F.col("outcome") == "inserted"), start,
                                    per_table=True)
-    rest_dims = final_dims.where(F.col("outcome") != "inserted").withColumn(
-        "id", F.lit(None).cast("long"))
-    dims_out = materialize(inserted_dims.unionByName(rest_dims))
-    new_ids = dims_out.where(F.col("outcome") == "inserted")
-    dim_avail = {
+    available = {
         t: dimension_availability(dim).unionByName(
-            new_ids.where(F.col("table_name") == t).select(F.col("id"),
-                                                           batch_order().alias("_avail")))
+            inserted_dims.where(F.col("table_name") == t).select("id", batch_order().alias("_avail")))
         for t, dim in (("departments", departments), ("jobs", jobs))}
-    ev = materialize(evaluate_hires(split_records(records, "hired_employees"),
-                                    dim_avail["departments"], dim_avail["jobs"]))
-    final = finalize(ev, verdicts(ev))
+    parsed = stored(parse_hires(split_records(records, "hired_employees")).withColumn("record", as_text), "hires")
+    referred = resolve_references(parsed, available)
+    judged = judge_hires(parsed, referred["departments"], referred["jobs"])
+    final = finalize(judged, stored(verdicts(judged), "verdicts"))
     start = next_id(hires, SPECS["hired_employees"].start_id).scalar()
     inserted = number_records(final.where(F.col("outcome") == "inserted"), start)
-    rest = final.where(F.col("outcome") != "inserted").withColumn("id", F.lit(None).cast("long"))
-    return reduce(DataFrame.unionByName, [inserted, rest, dims_out])
+    rest = final.unionByName(final_dims).where(F.col("outcome") != "inserted").withColumn("id", F.lit(None).cast("long"))
+    return Applied(final.unionByName(final_dims), reduce(DataFrame.unionByName, [inserted, inserted_dims, rest]))
 
 
 def envelope_failures(envelopes: DataFrame) -> DataFrame:
@@ -316,19 +300,3 @@ def known_records(envelopes: DataFrame) -> DataFrame:
     return ok.select("batch_id", "table_name", "arrived_at",
                      F.posexplode("data").alias("ordinal", "record")) \
         .withColumn("ordinal", F.col("ordinal").cast("int"))
-
-
-def rows_to_append(outcomes: DataFrame) -> dict[str, DataFrame]:
-    """The new rows of each table from applied outcomes, in declared column order."""
-    ins = outcomes.where(F.col("outcome") == "inserted")
-    return {
-        "departments": ins.where(F.col("table_name") == "departments")
-        .select("id", F.col("name_text").alias("department")),
-        "jobs": ins.where(F.col("table_name") == "jobs")
-        .select("id", F.col("name_text").alias("job")),
-        "hired_employees": ins.where(F.col("table_name") == "hired_employees")
-        .select("id", F.col("name_text").alias("name"),
-                F.col("hire_instant").alias("hire_datetime"),
-                F.col("department_ref").alias("department_id"),
-                F.col("job_ref").alias("job_id")),
-    }

@@ -1,35 +1,27 @@
-"""Partitioning helpers for CPU-heavy row work.
+"""Partitioning helpers for CPU-heavy row work, and results that are computed once.
 
-Parsing CSV lines, JSON bodies and timestamp text costs CPU per row, not I/O. An input can arrive
-as a single split (one Parquet row group), and adaptive execution would coalesce a small shuffle
-back into one partition. ``spread_rows`` therefore round-robins rows with an explicit partition
-count, which adaptive execution keeps; the session's shuffle partition count sizes it to the data.
+Parsing CSV lines, JSON bodies and timestamp text costs CPU per row, not I/O, and an input can arrive
+as a single split (one Parquet row group). Adaptive execution then sizes the parts of a rebalanced
+table to the data and to the cores at hand.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from hirelake.session import new_run_folder, work_root
+
 
 def work_partitions(df: DataFrame) -> int:
-    """Partitions for spreading rows: the larger of the default parallelism and the session's
-    shuffle partition count, which is sized to the data on a cluster."""
+    """The larger of the default parallelism and the session's shuffle partition count, which is
+    sized to the data on a cluster."""
     spark = df.sparkSession
-    try:
-        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        shuffle = 0
-    return max(spark.sparkContext.defaultParallelism, shuffle)
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread_rows(df: DataFrame) -> DataFrame:
-    """Round-robin rows over :func:`work_partitions` partitions.
-
-    Used after a shuffle or an explode, where one key (a batch of thousands of records) or a
-    coalesced small shuffle would otherwise leave CPU-heavy work in one task. The explicit
-    count is kept by adaptive execution.
-    """
-    return df.repartition(work_partitions(df))
+    """``df`` dealt out evenly, also where one key or one split holds most of it."""
+    return df.hint("rebalance")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -38,6 +30,15 @@ def materialize(df: DataFrame) -> DataFrame:
     The checkpoint lives in the shared folder named by ``spark.checkpoint.dir``, so it survives
     lost executors; later steps read it instead of recomputing the parse.
     """
-    from hirelake.session import work_root
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared work folder and read back.
+
+    Unlike a checkpoint it is read by column, and its size is known when a join is planned.
+    """
+    folder = new_run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -1,12 +1,10 @@
 """Backup to Avro, restore by upsert, append from a backup and cascading deletes.
 
-A backup of a table lives in ``<backup_root>/<table>_backup.avro``, a folder of snapshot commits
-(see :mod:`hirelake.storage`): a new backup becomes the current one only once Spark has committed
-it, and the previous one stays readable until then. An empty table is skipped and its older
-backup stays current.
+A backup of a table lives in ``<backup_root>/<table>_backup.avro``, a folder with one partition for
+each backup made; the newest one counts. It appears only once all of its files are written. An empty
+table is skipped and its older backup stays current.
 
-Restores and deletes compute the new table state, check it, and store it as a new snapshot; the
-old state is never overwritten while a plan still reads it.
+Restores and deletes write the new state of the tables beside the old one (:mod:`hirelake.store`).
 """
 
 from __future__ import annotations
@@ -21,14 +19,13 @@ from hirelake.functions import text as tx
 from hirelake.operators import changes as ch
 from hirelake.sources import avro
 from hirelake.specs import DIMENSION_NAME, SPECS, TABLE_ORDER, LoadAborted, spec_for
-from hirelake.storage import CommitFolder, TableStore
+from hirelake.store import Store, any_row, newest_part, next_part, write_part
 
 BACKUP_RESULT_SCHEMA = "table_name string, status string, rows bigint"
 
 
-def backup_folder(spark: SparkSession, backup_root: str, table: str) -> CommitFolder:
-    return CommitFolder(spark, f"{backup_root.rstrip('/')}/{table}_backup.avro",
-                        fmt=avro.avro_format(spark))
+def backup_folder(backup_root: str, table: str) -> str:
+    return f"{backup_root.rstrip('/')}/{table}_backup.avro"
 
 
 def write_backup(spark: SparkSession, df: DataFrame, table: str, backup_root: str,
@@ -39,8 +36,8 @@ def write_backup(spark: SparkSession, df: DataFrame, table: str, backup_root: st
         return 0
     obs = Observation(f"backup_{table}")
     rows = avro.backup_rows(df, spec, legacy).observe(obs, F.count(F.lit(1)).alias("rows"))
-    backup_folder(spark, backup_root, table).write(rows, "snapshot",
-                                                   writer_options=avro.writer_options(spec))
+    folder = backup_folder(backup_root, table)
+    write_part(rows, folder, next_part(spark, folder), avro.avro_format(spark), **avro.writer_options(spec))
     return int(obs.get["rows"])
 
 
@@ -58,11 +55,12 @@ def backup_tables(spark: SparkSession, tables: dict[str, DataFrame], backup_root
 
 def read_backup(spark: SparkSession, backup_root: str, table: str) -> DataFrame | None:
     """The current backup of ``table`` read with its embedded schema, or None if there is none."""
-    return backup_folder(spark, backup_root, table).read()
+    folder = backup_folder(backup_root, table)
+    name = newest_part(spark, folder)
+    return avro.read_avro(spark, f"{folder}/part={name}") if name else None
 
 
-def _violations(final: DataFrame, backup: DataFrame, table: str,
-                store: TableStore) -> dict[str, Column]:
+def _violations(final: DataFrame, backup: DataFrame, table: str, store: Store) -> dict[str, DataFrame]:
     spec = spec_for(table)
     checks = {}
     dup_ids = backup.groupBy("id").count().where("count > 1")
@@ -73,22 +71,20 @@ def _violations(final: DataFrame, backup: DataFrame, table: str,
         if t.typeName() == "timestamp":
             checks[f"{column}_not_decoded"] = backup.where(F.col(column).isNull())
     for column, parent in spec.foreign_keys.items():
-        ids = store.read(parent, SPECS[parent].schema).select(F.col("id").alias("_p"))
+        ids = store.read(parent).select(F.col("id").alias("_p"))
         checks[f"{column}_unknown"] = final.join(ids, final[column] == ids._p, "left_anti")
     for column in spec.unique:
         checks[f"{column}_not_unique"] = final.groupBy(column).count().where("count > 1")
     return checks
 
 
-def _raise_if_any(checks: dict[str, DataFrame]) -> None:
-    counts = reduce(DataFrame.unionByName, [
-        df.select(F.lit(name).alias("check")).limit(1) for name, df in checks.items()])
-    found = [r["check"] for r in counts.collect()]
+def _refuse(checks: dict[str, DataFrame]) -> None:
+    found = any_row(checks)
     if found:
-        raise LoadAborted("restore refused: " + ", ".join(sorted(found)), {"checks": found})
+        raise LoadAborted("restore refused: " + ", ".join(found), {"checks": found})
 
 
-def restore_from_rows(store: TableStore, table: str, backup: DataFrame | None) -> DataFrame:
+def restore_from_rows(store: Store, table: str, backup: DataFrame | None) -> DataFrame:
     """Upsert ``backup`` rows (as a backup holds them) into ``table`` and store the new state.
 
     Raises LoadAborted, leaving the table as it was, when the backup repeats an id or holds time text that
@@ -96,26 +92,26 @@ def restore_from_rows(store: TableStore, table: str, backup: DataFrame | None) -
     reference to a missing parent. A missing or empty backup leaves the table unchanged.
     """
     spec = spec_for(table)
-    stored = store.read(table, spec.schema)
+    stored = store.read(table)
     if backup is None or backup.isEmpty():
         return stored
     decoded = ch.decode_backup(backup, spec)
-    store.replace_if(table, ch.upsert(stored, decoded), lambda final: _raise_if_any(
-        _violations(final, decoded, table, store)))
-    return store.read(table, spec.schema)
+    store.replace({table: ch.upsert(stored, decoded)},
+                  lambda written: _refuse(_violations(written[table], decoded, table, store)))
+    return store.read(table)
 
 
-def restore_tables(store: TableStore, backups: dict[str, DataFrame | None]) -> dict[str, DataFrame]:
+def restore_tables(store: Store, backups: dict[str, DataFrame | None]) -> dict[str, DataFrame]:
     """Restore departments and jobs before hires, so references check against restored parents."""
     return {t: restore_from_rows(store, t, backups.get(t)) for t in TABLE_ORDER}
 
 
-def restore_from_backup(store: TableStore, backup_root: str, table: str) -> DataFrame:
+def restore_from_backup(store: Store, backup_root: str, table: str) -> DataFrame:
     """Restore one table from its current Avro backup under ``backup_root``."""
     return restore_from_rows(store, table, read_backup(store.spark, backup_root, table))
 
 
-def restore_all(store: TableStore, backup_root: str, hires: DataFrame) -> DataFrame:
+def restore_all(store: Store, backup_root: str, hires: DataFrame) -> DataFrame:
     """Restore the dimensions from their Avro backups, then the hires from backup rows.
 
     If the hires fail a check they stay as they are, and the dimensions stay restored. Returns the
@@ -127,35 +123,29 @@ def restore_all(store: TableStore, backup_root: str, hires: DataFrame) -> DataFr
         restore_from_rows(store, "hired_employees", hires)
     except LoadAborted as refused:
         logging.getLogger(__name__).warning("hires stay unrestored: %s", refused)
-    tables = {t: store.read(t, SPECS[t].schema).withColumn("table_name", F.lit(t)) for t in TABLE_ORDER}
+    tables = {t: df.withColumn("table_name", F.lit(t)) for t, df in store.read_all().items()}
     renamed = [tables[t].withColumnRenamed(DIMENSION_NAME.get(t, "name"), "name") for t in TABLE_ORDER]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), renamed).select(
         "table_name", *SPECS["hired_employees"].column_names)
 
 
-def append_from_backup(store: TableStore, backup: DataFrame) -> DataFrame:
+def append_from_backup(store: Store, backup: DataFrame) -> DataFrame:
     """Append the backed-up hires whose ids are no longer stored; stored rows stay as they are."""
-    spec = SPECS["hired_employees"]
-    stored = store.read("hired_employees", spec.schema)
-    new_rows = ch.append_missing(stored, ch.decode_backup(backup, spec))
-    store.append("hired_employees", new_rows)
-    return store.read("hired_employees", spec.schema)
+    stored = store.read("hired_employees")
+    store.add({"hired_employees": ch.append_missing(stored, ch.decode_backup(backup, SPECS["hired_employees"]))})
+    return store.read("hired_employees")
 
 
-def cascade_delete(store: TableStore, departments: Column | None = None,
+def cascade_delete(store: Store, departments: Column | None = None,
                    jobs: Column | None = None) -> DataFrame:
     """Delete the departments and jobs matching the predicates, and every hire referring to one.
 
-    New states are written children first (hires, then jobs, then departments), each as a
-    snapshot that becomes current only once complete, so no state ever holds an orphan.
+    The three tables change together, so no state ever holds an orphan. Returns the hires left.
     """
-    deps = store.read("departments", SPECS["departments"].schema)
-    jobs_df = store.read("jobs", SPECS["jobs"].schema)
-    hires = store.read("hired_employees", SPECS["hired_employees"].schema)
-    gone_d = deps.where(departments if departments is not None else F.lit(False)).select("id")
-    gone_j = jobs_df.where(jobs if jobs is not None else F.lit(False)).select("id")
-    store.replace("hired_employees", ch.remaining_after_delete(hires, gone_d, gone_j))
-    store.replace("jobs", ch.delete_keys(jobs_df, gone_j))
-    store.replace("departments", ch.delete_keys(deps, gone_d))
-    return store.read("hired_employees", SPECS["hired_employees"].schema)
-
+    tables = store.read_all()
+    none = F.lit(False)
+    gone_d = tables["departments"].where(none if departments is None else departments).select("id")
+    gone_j = tables["jobs"].where(none if jobs is None else jobs).select("id")
+    store.replace({"departments": ch.delete_keys(tables["departments"], gone_d), "jobs": ch.delete_keys(tables["jobs"], gone_j),
+                   "hired_employees": ch.remaining_after_delete(tables["hired_employees"], gone_d, gone_j)})
+    return store.read("hired_employees")

@@ -31,7 +31,7 @@ from hirelake.operators.partitioning import materialize
 from hirelake.sources.csv_drops import parse_lines
 from hirelake.sources.sinks import write_reject_log
 from hirelake.specs import DIMENSION_NAME, SPECS, TABLE_ORDER, TableSpec
-from hirelake.storage import TableStore
+from hirelake.store import Store, any_row
 
 
 @dataclass
@@ -75,7 +75,7 @@ def line_counts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
                          split.select("rejected").scalar().alias("rejected"))
 
 
-def migration_checks(parsed: dict[str, DataFrame], store: TableStore) -> dict[str, DataFrame]:
+def migration_checks(parsed: dict[str, DataFrame], store: Store) -> dict[str, DataFrame]:
     """Named DataFrames whose non-emptiness aborts the load."""
     checks: dict[str, DataFrame] = {}
     typed = {}
@@ -86,7 +86,7 @@ def migration_checks(parsed: dict[str, DataFrame], store: TableStore) -> dict[st
         problems = csv_value_problems(p, spec, problems="_problems")
         checks[f"{table}:values"] = problems
         typed[table] = typed_rows(accepted, spec)
-        stored = store.read(table, spec.schema)
+        stored = store.read(table)
         ids = typed[table].select("id")
         checks[f"{table}:repeated_id"] = ids.groupBy("id").count().where("count > 1")
         s_ids = stored.select(F.col("id").alias("_sid"))
@@ -100,19 +100,13 @@ def migration_checks(parsed: dict[str, DataFrame], store: TableStore) -> dict[st
                                                         "left_semi")
     hires = typed["hired_employees"]
     for column, parent in SPECS["hired_employees"].foreign_keys.items():
-        known = (store.read(parent, SPECS[parent].schema).select("id")
+        known = (store.read(parent).select("id")
                  .unionByName(typed[parent].select("id")).select(F.col("id").alias("_pid")))
         checks[f"hired_employees:{column}_unknown"] = hires.where(F.col(column).isNotNull()).join(
             known, F.col(column) == known._pid, "left_anti")
     return checks
 
 
-def failed_checks(checks: dict[str, DataFrame]) -> list[str]:
-    probes = reduce(DataFrame.unionByName, [
-        df.select(F.lit(name).alias("check")).limit(1) for name, df in checks.items()])
-    return sorted(r["check"] for r in probes.collect())
-
-
 def prepare_drop(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Parse a drop once: text fields, completeness and value problems, materialised."""
     parsed = parse_lines(lines, spec)
@@ -121,19 +115,19 @@ def prepare_drop(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return materialize(checked)
 
 
-def migrate_csv(store: TableStore, drops: dict[str, DataFrame], reject_root: str
+def migrate_csv(store: Store, drops: dict[str, DataFrame], reject_root: str
                 ) -> MigrationResult:
     """Load the drops (``{table: DataFrame(line_no, line)}``) into ``store``, all or nothing."""
     parsed = {t: prepare_drop(drops[t], SPECS[t]) for t in TABLE_ORDER}
     for table in TABLE_ORDER:
         rejected = parsed[table].where(~F.col("_complete")).select(
             "line_no", "line", F.lit("null_value").alias("reason"))
-        write_reject_log(store.spark, rejected, f"{reject_root.rstrip('/')}/{table}")
-    found = failed_checks(migration_checks(parsed, store))
+        write_reject_log(rejected, f"{reject_root.rstrip('/')}/{table}")
+    found = any_row(migration_checks(parsed, store))
     aborted = bool(found)
     if not aborted:
-        store.append_all({table: typed_rows(parsed[table].where(F.col("_complete")), SPECS[table])
-                          for table in TABLE_ORDER})
+        store.add({table: typed_rows(parsed[table].where(F.col("_complete")), SPECS[table])
+                   for table in TABLE_ORDER})
     outcomes = reduce(DataFrame.unionByName, [
         parsed[t].select(
             F.lit(t).alias("file"), "line_no",

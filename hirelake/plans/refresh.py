@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from hirelake.operators.reports import star_join
 from hirelake.plans.loading import apply_batches
 from hirelake.plans.migration import migrate_csv
-from hirelake.specs import SPECS, TABLE_ORDER
-from hirelake.storage import TableStore
+from hirelake.store import Store
 
 ENTRY = ("name", "hire_datetime", "department", "job")
 
 
-def named_hires(store: TableStore) -> DataFrame:
+def named_hires(store: Store) -> DataFrame:
     """The stored hires with the names of their department and job."""
-    tables = {t: store.read(t, SPECS[t].schema) for t in TABLE_ORDER}
+    tables = store.read_all()
     return star_join(tables["hired_employees"], tables["departments"], tables["jobs"])
 
 
-def refresh_store(store: TableStore, drops: dict[str, DataFrame], batches: DataFrame,
+def refresh_store(store: Store, drops: dict[str, DataFrame], batches: DataFrame,
                   reject_root: str) -> DataFrame:
     """Load the CSV drops, then apply the insert log; returns the hires then stored.
 

@@ -11,38 +11,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import records as rc
-from hirelake.operators.partitioning import spread_rows
+from hirelake.functions.evaluation import evaluate_once
+from hirelake.operators.partitioning import spread_rows, stored
+
+
+def first_deliveries(batches: DataFrame) -> DataFrame:
+    """``batch_id, arrived_at, body`` of the earliest delivery of each batch.
+
+    Batches delivered more than once are found by their ids alone. Only these few rows are gathered
+    by batch; all others stay where they are. Should a batch have arrived twice at the same time with
+    different bodies, the smaller text counts.
+    """
+    repeated = stored(batches.groupBy("batch_id").agg(F.min("arrived_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+                      .where("_n > 1").select(F.col("batch_id").alias("_id"), "_first"), "repeated-batches")
+    marked = batches.select("batch_id", "arrived_at", "body").join(repeated, F.col("batch_id").eqNullSafe(F.col("_id")), "left")
+    once = marked.where("_first is null").select("batch_id", "arrived_at", "body")
+    first = marked.where("arrived_at = _first").groupBy("batch_id", "arrived_at").agg(
+        F.array_min(F.collect_set("body")).alias("body"))
+    return once.unionByName(first)
 
 
 def envelopes(batches: DataFrame) -> DataFrame:
     """Per batch_id: arrived_at, valid (a proper envelope), table_name, data (array of variant).
 
     table_name is the envelope's table string as given (not trimmed or case-folded), null for
-    bodies that are not valid envelopes, truncated ones included. Bodies are parsed on the
-    spread log, before the earliest delivery of each batch_id is picked, so parsing runs in
-    many tasks however small the log.
+    bodies that are not valid envelopes, truncated ones included.
     """
     # A repeated key in a record is no fault; the last value counts.
     batches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = spread_rows(batches).select(
-        "batch_id", "arrived_at", F.try_parse_json("body").alias("_v"))
+    parsed = evaluate_once(spread_rows(first_deliveries(batches)), "batch_id", "arrived_at",
+                           F.try_parse_json("body").alias("_v"))
     table = rc.field(F.col("_v"), "table")
     data = F.try_variant_get(F.col("_v"), "$.data", "array<variant>")
     valid = F.coalesce(rc.is_object(F.col("_v")) & rc.is_text(table) & data.isNotNull(),
                        F.lit(False))
-    shaped = parsed.select(
-        "batch_id", "arrived_at", valid.alias("valid"),
-        F.when(valid, rc.as_text(table)).alias("table_name"),
-        F.when(valid, data).alias("data"))
-    first = shaped.groupBy("batch_id").agg(
-        F.min_by(F.struct("arrived_at", "valid", "table_name", "data"), "arrived_at").alias("_e"))
-    return first.select("batch_id", "_e.arrived_at", "_e.valid", "_e.table_name", "_e.data")
+    shaped = evaluate_once(parsed, "batch_id", "arrived_at", valid.alias("valid"), rc.as_text(table).alias("_table"),
+                           data.alias("_data"))
+    return shaped.select("batch_id", "arrived_at", "valid", F.when(F.col("valid"), F.col("_table")).alias("table_name"),
+                         F.when(F.col("valid"), F.col("_data")).alias("data"))
 
 
 def json_batch_scan(batches: DataFrame) -> DataFrame:
     """One row per record of every valid envelope: batch_id, table_name, ordinal, record.
 
-    Records are spread round-robin after the explode, so a batch of thousands of records is
+    Records are dealt out evenly after the explode, so a batch of thousands of records is
     checked by many tasks.
     """
     env = envelopes(batches).where("valid")

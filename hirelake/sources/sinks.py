@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.ordering import global_position
-from hirelake.storage import CommitFolder
+from hirelake.store import path_exists, write_part
 
 # Reject logs keep the original line text exactly: quote what needs quoting, double inner
 # quotes, and never trim spaces.
@@ -22,22 +24,20 @@ REJECT_LOG_OPTIONS = {
 REJECT_LOG_SCHEMA = "line_no bigint, line string, reason string"
 
 
-def write_reject_log(spark: SparkSession, rejected: DataFrame, log_path: str) -> bool:
+def write_reject_log(rejected: DataFrame, log_path: str) -> bool:
     """Append rejected rows (line_no, line, reason) as headerless CSV; nothing when empty."""
     if rejected.isEmpty():
         return False
-    CommitFolder(spark, log_path, fmt="csv", options=REJECT_LOG_OPTIONS).write(
-        rejected.select("line_no", "line", "reason"), "append")
+    write_part(rejected.select("line_no", "line", "reason"), log_path, uuid.uuid4().hex, "csv", **REJECT_LOG_OPTIONS)
     return True
 
 
 def read_reject_log(spark: SparkSession, log_path: str) -> DataFrame:
     """Every row written to a reject log so far."""
-    df = CommitFolder(spark, log_path, fmt="csv", options=REJECT_LOG_OPTIONS).read(
-        schema=spark.createDataFrame([], REJECT_LOG_SCHEMA).schema)
-    if df is None:
+    if not path_exists(spark, log_path):
         return spark.createDataFrame([], REJECT_LOG_SCHEMA)
-    return df.withColumn("line", F.coalesce(F.col("line"), F.lit("")))
+    rows = spark.read.options(**REJECT_LOG_OPTIONS).schema(f"{REJECT_LOG_SCHEMA}, part string").csv(log_path)
+    return rows.select("line_no", F.coalesce("line", F.lit("")).alias("line"), "reason")
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

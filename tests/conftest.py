@@ -4,8 +4,7 @@ import tempfile
 import pytest
 
 from hirelake.session import build_session
-from hirelake.specs import SPECS
-from hirelake.storage import TableStore
+from hirelake.store import Store
 
 # A small hiring data set; every name and time in it is made up for the tests.
 DEPARTMENT_CSV = """1,Accounting
@@ -64,7 +63,7 @@ def drops(spark, departments=DEPARTMENT_CSV, jobs=JOB_CSV, hires=HIRE_CSV):
 
 
 def empty_store(spark, root):
-    return TableStore(spark, f"{root}/store")
+    return Store(spark, f"{root}/store")
 
 
 def loaded_store(spark, root):
@@ -76,7 +75,7 @@ def loaded_store(spark, root):
 
 
 def table(store, name):
-    return store.read(name, SPECS[name].schema)
+    return store.read(name)
 
 
 def ids(df):

@@ -214,7 +214,7 @@ def test_in_order_application_writes_one_summary_per_batch(spark, run_dir):
                   env("Jobs", [{"job": "Cook"}]), "not json")
     batches = batches.unionByName(batches.where("batch_id = 1"))
     ld.apply_batches(store, batches)
-    got = {r["batch_id"]: r for r in ld.applied_summaries(store).collect()}
+    got = {r["batch_id"]: r for r in store.summaries().collect()}
     assert sorted(got) == [1, 2, 3, 4]
     assert (got[1]["inserted"], got[1]["rejected"], got[1]["message"]) == (
         1, 1, "1 records inserted into hired_employees")

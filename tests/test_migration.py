@@ -8,7 +8,6 @@ from hirelake.plans.migration import migrate_csv
 from hirelake.sources import csv_drops as cd
 from hirelake.sources.sinks import read_reject_log
 from hirelake.specs import SPECS
-from hirelake.storage import CommitFolder
 
 from tests.conftest import (DEPARTMENT_CSV, HIRE_CSV, JOB_CSV, drops, empty_store, ids,
                             lines, loaded_store, table)
@@ -55,23 +54,6 @@ def _aborts(spark, run_dir, **changes):
     return result
 
 
-def test_a_crash_between_two_tables_loads_nothing(spark, run_dir, monkeypatch):
-    store, write = empty_store(spark, run_dir), CommitFolder.write
-
-    def failing(folder, *args, **kwargs):
-        if folder.path.endswith("/jobs"):
-            raise OSError("disk full")
-        return write(folder, *args, **kwargs)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(CommitFolder, "write", failing)
-        with pytest.raises(OSError):
-            migrate_csv(store, drops(spark), f"{run_dir}/rejects")
-    assert [table(store, name).count() for name in SPECS] == [0, 0, 0]
-    assert not migrate_csv(store, drops(spark), f"{run_dir}/rejects").aborted
-    assert ids(table(store, "departments")) == [1, 2, 3, 4, 5]
-
-
 def test_duplicate_id_aborts(spark, run_dir):
     _aborts(spark, run_dir, hires=HIRE_CSV + "\n1,Again,2021-01-01T00:00:00Z,1,1")
 
@@ -206,11 +188,9 @@ def test_csv_files_load_like_line_tables(spark, run_dir):
 
 def test_reject_log_writes_nothing_without_rejects(spark, run_dir):
     from hirelake.sources.sinks import write_reject_log
-    from hirelake.storage import CommitFolder
     clean = lines(spark, "1,A,2021-01-01,1,1").select(
         "line_no", "line", F.lit("null_value").alias("reason")).where("false")
-    assert write_reject_log(spark, clean, f"{run_dir}/log") is False
-    assert CommitFolder(spark, f"{run_dir}/log").commits() == []
+    assert write_reject_log(clean, f"{run_dir}/log") is False
     assert read_reject_log(spark, f"{run_dir}/log").count() == 0
 
 

@@ -77,7 +77,7 @@ def test_streaming_report_equals_report_after_batches(spark, root):
     streamed = ep.streaming_hires_by_quarter(spark, root).collect()
     store = ep.open_store(spark, root, "report-check")
     ld.apply_batches(store, read_raw(spark, root, "insert_batches"))
-    tables = {t: store.read(t, SPECS[t].schema) for t in SPECS}
+    tables = {t: store.read(t) for t in SPECS}
     direct = rp.hires_by_quarter(tables["hired_employees"], tables["departments"],
                                  tables["jobs"], 2021).collect()
     assert sorted(tuple(r) for r in streamed) == sorted(tuple(r) for r in direct)
