@@ -245,6 +245,23 @@ def backup_tables(spark: SparkSession, root: str) -> DataFrame:
     return bk.backup_tables(spark, tables, f"{folder}/backups")
 
 
+def incremental_backup(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in the stored hires since their last full backup, written beside it.
+
+    The store is then restored from the full backup and the changes.
+    """
+    store = open_store(spark, root, "incremental")
+    backup = _hire_backup(spark, root)
+    changes = bk.backup_changes(spark, store.read("hired_employees"), backup, _beside(store, "backups"))
+    bk.restore_with_changes(store, backup, changes)
+    return changes
+
+
+def merge_twin_names(spark: SparkSession, root: str) -> DataFrame:
+    """Departments and jobs of nearly the same name merged; each row with the one that stays."""
+    return bk.merge_twin_names(open_store(spark, root, "twins"))
+
+
 def avro_write(spark: SparkSession, root: str) -> DataFrame:
     """The stored hires written as an Avro backup and read back with the embedded schema."""
     folder = new_run_folder(spark, "avro")
@@ -395,6 +412,13 @@ def insert_all_batches(spark: SparkSession, root: str) -> DataFrame:
     return ld.outcome_view(ld.apply_batches(store, _batches(spark, root)))
 
 
+def recover_aborted_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The whole log applied, then the good records of the batches that aborted over bad ones."""
+    store = open_store(spark, root, "recovery")
+    ld.apply_batches(store, _batches(spark, root))
+    return ld.outcome_view(ld.recover_aborted(store, _batches(spark, root)))
+
+
 def insert_records(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
     """One logged batch (by default the first to arrive) applied to a fresh store."""
     store = open_store(spark, root, "insert")
@@ -410,10 +434,10 @@ def json_records_sink(spark: SparkSession, root: str, year: int = DEFAULT_YEAR)
 
 # Insert stream -----------------------------------------------------------------------------
 
-def _run_stream(spark: SparkSession, root: str):
+def _run_stream(spark: SparkSession, root: str, history_year: int | None = None):
     from hirelake.streaming.inserts import InsertStream
     store = open_store(spark, root, "stream")
-    stream = InsertStream(spark, store, _beside(store, "checkpoint"))
+    stream = InsertStream(spark, store, _beside(store, "checkpoint"), history_year)
     stream.run(table_path(root, "insert_batches"))
     return stream
 
@@ -436,6 +460,11 @@ def hiring_trend(spark: SparkSession, root: str) -> DataFrame:
     return rp.hiring_trend(hires, departments)
 
 
+def quarter_report_after_each_batch(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The rows of the quarterly report that each insert batch changed, as they stood after it."""
+    return _run_stream(spark, root, year).history().drop("part")
+
+
 def stream_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The reject output of the insert stream."""
     return _run_stream(spark, root).rejects()

@@ -23,8 +23,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A field put after a line's last one, to see where the parser finds it.
-_LAST_FIELD = "\u0001"
+# Fills a field put after a line's last one, to see where the parser finds it.
+_FILLER = "\u0001"
 
 # Integer text a CSV load accepts: optional sign, digits, and an all-zero fraction (12.0 is 12).
 INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
@@ -44,20 +44,25 @@ def csv_fields(line: Column, names: list[str]) -> Column:
     return F.from_csv(line, schema, CSV_OPTIONS)
 
 
+def _end_field(line: Column) -> Column:
+    """A field that the line itself doesn't hold: one filler, or more than it has characters."""
+    return F.when(F.contains(line, F.lit(_FILLER)), F.repeat(F.lit(_FILLER), F.char_length(line) + 1)).otherwise(_FILLER)
+
+
 def marked_csv_fields(line: Column, width: int) -> Column:
     """The line's fields with one more at its end, as a struct of ``width`` + 2 texts."""
-    return csv_fields(F.concat(line, F.lit(f",{_LAST_FIELD}")), [f"f{i}" for i in range(width + 2)])
+    return csv_fields(F.concat(line, F.lit(","), _end_field(line)), [f"f{i}" for i in range(width + 2)])
 
 
-def csv_field_count(marked: Column, width: int) -> Column:
+def csv_field_count(line: Column, marked: Column, width: int) -> Column:
     """Number of fields that the CSV parser finds on a line, ``width`` + 1 standing for any more.
 
     The place of the field added by :func:`marked_csv_fields` tells the count. A quote left open
     takes that field into its own, which is then the last.
     """
     fields = F.array(*[marked[f"f{i}"] for i in range(width + 2)])
-    inside = F.transform(fields, lambda f: F.coalesce(f.endswith(f",{_LAST_FIELD}"), F.lit(False)))
-    place = F.coalesce(F.array_position(fields, _LAST_FIELD), F.lit(0))
+    inside = F.transform(fields, lambda f: F.coalesce(f.endswith(F.concat(F.lit(","), _end_field(line))), F.lit(False)))
+    place = F.coalesce(F.array_position(fields, _end_field(line)), F.lit(0))
     return (F.when(place > 1, place - 1)
             .when(F.array_position(inside, True) > 0, F.least(F.array_position(inside, True), F.lit(width + 1)))
             .otherwise(F.lit(width + 1)).cast("int"))

@@ -66,6 +66,24 @@ def restore_changes(backup: DataFrame, stored: DataFrame) -> DataFrame:
     return joined.select("id", action.alias("action"))
 
 
+def changed_rows(stored: DataFrame, backup: DataFrame) -> DataFrame:
+    """Per id that differs: ``change`` (added, deleted or changed since the backup) and the row as stored.
+
+    The stored columns are null for a deleted row. Both sides have the same columns, times decoded.
+    """
+    columns = [c for c in stored.columns if c != "id"]
+    old = backup.select(F.col("id").alias("_id"), F.struct(*columns).alias("_old"))
+    new = stored.select("id", *columns, F.struct(*columns).alias("_new"))
+    joined = new.join(old, F.col("id") == F.col("_id"), "full").where(~F.col("_new").eqNullSafe(F.col("_old")))
+    change = F.when(F.col("_id").isNull(), "added").when(F.col("id").isNull(), "deleted").otherwise("changed")
+    return joined.select(F.coalesce("id", "_id").alias("id"), change.alias("change"), *columns)
+
+
+def with_changes(backup: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of ``backup`` after the ``changes`` made since."""
+    return delete_keys(backup, changes).unionByName(changes.where("change != 'deleted'").select(*backup.columns))
+
+
 def remaining_after_delete(hires: DataFrame, department_ids: DataFrame,
                            job_ids: DataFrame) -> DataFrame:
     """Hires whose department and job are not among the deleted ids."""

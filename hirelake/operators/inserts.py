@@ -23,6 +23,7 @@ sums (see :mod:`hirelake.operators.ordering`). Dimension batches interact throug
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -260,10 +261,16 @@ def apply_in_order(records: DataFrame, departments: DataFrame, jobs: DataFrame,
     Dimension ids and names inserted by earlier batches count as stored for later ones; hire ids
     continue from the highest stored hire id. Records are kept as JSON text.
     """
-    as_text = F.to_json("record")
-    dims = materialize(evaluate_dimensions(records).withColumn("record", as_text))
+    dims = materialize(evaluate_dimensions(records).withColumn("record", F.to_json("record")))
     verdict = resolve_dimension_batches(dims, stored_dimension_names(departments, jobs))
     final_dims = materialize(finalize(dims, verdict))
+    return _with_hires(records, final_dims, departments, jobs, hires,
+                       lambda judged: finalize(judged, stored(verdicts(judged), "verdicts")))
+
+
+def _with_hires(records: DataFrame, final_dims: DataFrame, departments: DataFrame, jobs: DataFrame, hires: DataFrame,
+                settle: Callable[[DataFrame], DataFrame]) -> Applied:
+    """Numbers the settled dimension records, judges and settles the hires, and numbers those."""
     starts = {t: next_id(dim, SPECS[t].start_id).scalar()
               for t, dim in (("departments", departments), ("jobs", jobs))}
     start = F.when(F.col("table_name") == "departments", starts["departments"]) \
@@ -274,16 +281,37 @@ def apply_in_order(records: DataFrame, departments: DataFrame, jobs: DataFrame,
         t: dimension_availability(dim).unionByName(
             inserted_dims.where(F.col("table_name") == t).select("id", batch_order().alias("_avail")))
         for t, dim in (("departments", departments), ("jobs", jobs))}
-    parsed = stored(parse_hires(split_records(records, "hired_employees")).withColumn("record", as_text), "hires")
+    parsed = stored(parse_hires(split_records(records, "hired_employees")).withColumn("record", F.to_json("record")), "hires")
     referred = resolve_references(parsed, available)
-    judged = judge_hires(parsed, referred["departments"], referred["jobs"])
-    final = finalize(judged, stored(verdicts(judged), "verdicts"))
+    final = settle(judge_hires(parsed, referred["departments"], referred["jobs"]))
     start = next_id(hires, SPECS["hired_employees"].start_id).scalar()
     inserted = number_records(final.where(F.col("outcome") == "inserted"), start)
     rest = final.unionByName(final_dims).where(F.col("outcome") != "inserted").withColumn("id", F.lit(None).cast("long"))
     return Applied(final.unionByName(final_dims), reduce(DataFrame.unionByName, [inserted, inserted_dims, rest]))
 
 
+def apply_acceptable(records: DataFrame, departments: DataFrame, jobs: DataFrame, hires: DataFrame) -> Applied:
+    """Like :func:`apply_in_order`, but a record that would abort its batch is set aside as ``unacceptable``.
+
+    Of records with the same new department or job name the first one passes. No batch can lose
+    another's names this way, so nothing has to be settled between batches.
+    """
+    def settle(judged: DataFrame, refused: Column | None = None) -> DataFrame:
+        bad = F.col("abort_cause").isNotNull() if refused is None else F.col("abort_cause").isNotNull() | refused
+        outcome = F.when(bad, "unacceptable").when(F.col("outcome") == "pass", "inserted").otherwise(F.col("outcome"))
+        return judged.withColumn("outcome", outcome).withColumn("batch_aborted", F.lit(False))
+
+    dims = materialize(evaluate_dimensions(records).withColumn("record", F.to_json("record")))
+    place = F.struct("arrived_at", "batch_id", "ordinal")
+    names = dims.where("outcome = 'pass'").groupBy("table_name", "name_text").agg(F.min(place).alias("_first"))
+    known = stored_dimension_names(departments, jobs).select("table_name", F.col("name").alias("name_text"))
+    free = names.join(known, ["table_name", "name_text"], "left_anti")
+    marked = dims.join(free, ["table_name", "name_text"], "left")
+    refused = (F.col("outcome") == "pass") & ~F.col("_first").eqNullSafe(place)
+    final_dims = materialize(settle(marked, refused).select(*dims.columns, "batch_aborted"))
+    return _with_hires(records, final_dims, departments, jobs, hires, settle)
+
+
 def envelope_failures(envelopes: DataFrame) -> DataFrame:
     """One aborted row (ordinal -1) per batch whose body is invalid or names an unknown table."""
     bad = envelopes.where(~F.col("valid") | ~F.col("table_name").isin(*SPECS))

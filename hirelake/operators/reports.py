@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hirelake.functions import text as tx
 from hirelake.functions import timestamps as ts
 from hirelake.operators.ordering import global_position
+from hirelake.operators.resampling import resampled_sums
 
 QUARTERS = ("q1", "q2", "q3", "q4")
 LABEL_PREFIX = "Avg Hires: "
@@ -236,27 +237,15 @@ def sort_by_count_desc(hires: DataFrame, departments: DataFrame) -> DataFrame:
                                                             "hired")
 
 
-# Two-sided 95% normal quantile for chart intervals.
-Z_95 = 1.959963984540054
+def quarter_chart_error_bars(report: DataFrame) -> DataFrame:
+    """The 95% interval of each bar of the quarterly chart, from resampling the department's jobs.
 
-
-def quarter_chart_error_bars(report: DataFrame, z: float = Z_95) -> DataFrame:
-    """A 95% interval around each bar of the quarterly chart.
-
-    A bar is the sum, over a department's jobs, of one quarter's hires. Treating the job counts
-    as a sample, the interval is sum +/- z * sqrt(n) * s, with n jobs and s their sample standard
-    deviation (zero width for a single job), floored at zero. It is computed from per-bar
-    moments in one aggregation, so it is deterministic and needs no resampling.
+    A bar is the sum, over a department's jobs, of one quarter's hires. ``low`` and ``high`` are the
+    2.5th and 97.5th percentiles of that sum when as many jobs are drawn with replacement; both are
+    null for a department with a single job.
     """
-    rows = unpivot_quarters(report)
-    bars = rows.groupBy("quarter", "department").agg(
-        F.sum("hires").cast("long").alias("hires"),
-        F.count(F.lit(1)).cast("long").alias("jobs"),
-        F.coalesce(F.stddev_samp("hires"), F.lit(0.0)).alias("_sd"))
-    half = F.lit(z) * F.sqrt(F.col("jobs").cast("double")) * F.col("_sd")
-    return bars.select("quarter", "department", "hires", "jobs",
-                       F.greatest(F.col("hires") - half, F.lit(0.0)).alias("low"),
-                       (F.col("hires") + half).alias("high"))
+    return resampled_sums(unpivot_quarters(report), ["quarter", "department"], "hires").select(
+        "quarter", "department", F.col("total").alias("hires"), F.col("n").alias("jobs"), "low", "high")
 
 
 # DuckDB SQL stating what the reports above return, over views named after

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import text as tx
+from hirelake.functions import timestamps as ts
 from hirelake.operators import changes as ch
+from hirelake.operators import twin_names as tn
 from hirelake.sources import avro
 from hirelake.specs import DIMENSION_NAME, SPECS, TABLE_ORDER, LoadAborted, spec_for
 from hirelake.store import Store, any_row, newest_part, next_part, write_part
@@ -149,3 +151,41 @@ def cascade_delete(store: Store, departments: Column | None = None,
     store.replace({"departments": ch.delete_keys(tables["departments"], gone_d), "jobs": ch.delete_keys(tables["jobs"], gone_j),
                    "hired_employees": ch.remaining_after_delete(tables["hired_employees"], gone_d, gone_j)})
     return store.read("hired_employees")
+
+
+def backup_changes(spark: SparkSession, stored: DataFrame, backup: DataFrame, backup_root: str,
+                   table: str = "hired_employees") -> DataFrame:
+    """Write how ``stored`` differs from its last full ``backup`` as Avro, and return that as written.
+
+    The full backup stays as it is; its changes lie beside it in ``<table>_changes.avro``.
+    """
+    spec = spec_for(table)
+    changes = ch.changed_rows(stored, ch.decode_backup(backup, spec))
+    times = [c for c, t in spec.columns if t.typeName() == "timestamp"]
+    texts = changes.withColumns({c: ts.encode_backup_text(F.col(c)) for c in times})
+    folder = f"{backup_root.rstrip('/')}/{table}_changes.avro"
+    part = next_part(spark, folder)
+    write_part(texts, folder, part, avro.avro_format(spark), **avro.change_writer_options(spec))
+    written = avro.read_avro(spark, f"{folder}/part={part}")
+    return written.withColumns({c: ts.decode_backup_text(F.col(c)) for c in times})
+
+
+def restore_with_changes(store: Store, backup: DataFrame, changes: DataFrame, table: str = "hired_employees") -> DataFrame:
+    """Make the full ``backup`` with the ``changes`` since then the new state of ``table``."""
+    store.replace({table: ch.with_changes(ch.decode_backup(backup, spec_for(table)), changes)})
+    return store.read(table)
+
+
+def merge_twin_names(store: Store) -> DataFrame:
+    """Merge departments and jobs whose names differ only in case, white space or accent encoding.
+
+    Of twins the row with the lowest id stays, and the hires of the others refer to it from then on.
+    The three tables change together. Returns ``table_name, id, name, kept_id`` and ``hires`` (those
+    that referred to the row) for every row before the merge.
+    """
+    tables = store.read_all()
+    kept = tn.kept_rows({t: tables[t] for t in DIMENSION_NAME})
+    merged = {t: ch.delete_keys(tables[t], kept.where((F.col("table_name") == t) & (F.col("id") != F.col("kept_id"))))
+              for t in DIMENSION_NAME}
+    store.replace({**merged, "hired_employees": tn.merged_hires(tables["hired_employees"], kept)})
+    return tn.referring_hires(tables["hired_employees"], kept)

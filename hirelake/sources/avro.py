@@ -58,6 +58,15 @@ def writer_options(spec: TableSpec) -> dict:
     return {"avroSchema": json.dumps(avro_schema(spec)), "recordName": spec.name}
 
 
+def change_writer_options(spec: TableSpec) -> dict:
+    """For rows with a ``change`` beside the key, whose other fields are null where a row was deleted."""
+    key, *others = avro_schema(spec)["fields"]
+    optional = [{"name": f["name"], "type": [f["type"], "null"]} for f in others]
+    fields = [key, {"name": "change", "type": "string"}, *optional]
+    name = f"{spec.name}_change"
+    return {"avroSchema": json.dumps({"type": "record", "name": name, "fields": fields}), "recordName": name}
+
+
 def read_avro(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read Avro files with the schema embedded in them."""
     return spark.read.format(avro_format(spark)).load(paths)

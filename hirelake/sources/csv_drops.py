@@ -31,7 +31,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec,
         tx.marked_csv_fields(F.col("line"), len(names)).alias("_marked"),
         tx.csv_fields(F.col("line"), names).alias("_f"))
     fields = evaluate_once(split, "line_no", "line",
-                           tx.csv_field_count(F.col("_marked"), len(names)).alias("field_count"),
+                           tx.csv_field_count(F.col("line"), F.col("_marked"), len(names)).alias("field_count"),
                            *[F.col(f"_f.{n}").alias(n) for n in names])
     return evaluate_once(
         fields, "line_no", *[tx.missing_to_null(F.col(n), tokens).alias(n) for n in names],

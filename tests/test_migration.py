@@ -195,7 +195,7 @@ def test_reject_log_writes_nothing_without_rejects(spark, run_dir):
 
 
 def test_quotes_inside_fields_and_very_long_fields_are_counted_as_parsed(spark):
-    texts = ['7,5" pipe, 6" pipe', '7,"' + 'x,' * 100_000 + '"', "7,", "7", '7,"open', "7,a,b,c,d", "7,a,"]
+    texts = ["7,\x01", "\x01,\x01,\x01,x", "7,\x01\x01,\x01", '7,"\x01', '7,5" pipe, 6" pipe', '7,"' + 'x,' * 100_000 + '"', "7,", "7", '7,"open', "7,a,b,c,d", "7,a,"]
     rows = cd.parse_lines(spark.createDataFrame(list(enumerate(texts)), "line_no long, line string"), SPECS["departments"])
     counts = {r["line_no"]: r["field_count"] for r in rows.collect()}
-    assert [counts[i] for i in range(len(texts))] == [3, 2, 2, 1, 2, 3, 3]
+    assert [counts[i] for i in range(len(texts))] == [2, 3, 3, 2, 3, 2, 2, 1, 2, 3, 3]

@@ -100,18 +100,37 @@ def test_positions_do_not_depend_on_bucket_width(spark):
     assert sorted(by_key.values()) == list(range(1, 5001))
 
 
-def test_error_bars_bracket_each_bar(spark, run_dir):
-    h, d, j = _star(spark, run_dir)
-    report = rp.hires_by_quarter(h, d, j, 2021)
-    bars = rp.quarter_chart_error_bars(report).collect()
-    heights = {(r["quarter"], r["department"]): r["hires"]
-               for r in rp.quarter_chart_data(report).collect()}
-    assert {(r["quarter"], r["department"]): r["hires"] for r in bars} == heights
-    for r in bars:
-        assert 0 <= r["low"] <= r["hires"] <= r["high"]
-    eng_q1 = [r for r in bars if r["department"] == "Engineering" and r["quarter"] == "q1"][0]
-    # Engineering has three jobs with q1 counts 0, 2, 0: s = 1.1547, sqrt(3) * s = 2.
-    assert abs(eng_q1["high"] - (2 + 1.959963984540054 * 2)) < 1e-9
+def _exact_interval(counts):
+    """Percentiles of the resampled sum from all of its possible values."""
+    chances = {0: 1.0}
+    for _ in counts:
+        following = {}
+        for total, chance in chances.items():
+            for count in counts:
+                following[total + count] = following.get(total + count, 0) + chance / len(counts)
+        chances = following
+    below, found = 0.0, []
+    for total in sorted(chances):
+        below += chances[total]
+        found += [total] * (sum(below >= limit - 1e-9 for limit in (0.025, 0.975)) - len(found))
+    return tuple(found)
+
+
+def test_error_bars_are_percentiles_of_resampled_sums(spark):
+    # Made-up counts: one job, two jobs, equal counts, one hot job, many jobs, and large counts.
+    cases = [[5], [100, 0], [7, 7, 7], [0, 0, 900, 1], list(range(30)), [10**9, 0, 10**9 + 7]]
+    rows = [(f"d{i}", f"j{n}", count, 0, count, 1) for i, counts in enumerate(cases) for n, count in enumerate(counts)]
+    report = spark.createDataFrame(rows, "department string, job string, q1 long, q2 long, q3 long, q4 long")
+    bars = {r["department"]: r for r in rp.quarter_chart_error_bars(report).where("quarter = 'q1'").collect()}
+    for i, counts in enumerate(cases):
+        low, high = (None, None) if len(counts) == 1 else _exact_interval(counts)
+        bar = bars[f"d{i}"]
+        assert (bar["hires"], bar["jobs"]) == (sum(counts), len(counts))
+        if max(counts) < 10**6:
+            assert (bar["low"], bar["high"]) == (low, high)
+        else:  # Sums this large are told apart to a hundredth of their spread.
+            assert abs(bar["low"] - low) < 1e7 * 3 and abs(bar["high"] - high) < 1e7 * 3
+    assert rp.quarter_chart_error_bars(report.limit(0)).count() == 0
 
 
 def test_positions_restart_per_partition_and_are_dense(spark):

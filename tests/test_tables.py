@@ -1,6 +1,8 @@
 """Whole-table properties of the jobs over the given tables."""
 
 import pytest
+import json
+
 from pyspark.sql import functions as F
 
 from hirelake import entrypoints as ep
@@ -102,3 +104,9 @@ def test_reports_do_not_depend_on_session_zone(spark, root, zone):
 def test_empty_report_writes_no_objects(spark, root):
     assert ep.json_records_sink(spark, root, year=1990).count() == 0
     assert ep.quarter_chart_data(spark, root, year=1990).count() == 0
+
+
+def test_json_records_hold_the_report_in_order(spark, root):
+    written = ep.json_records_sink(spark, root).orderBy("position").collect()
+    report = ep.hires_by_quarter(spark, root).collect()
+    assert [json.loads(r["record"]) for r in written] == [r.asDict() for r in report]
