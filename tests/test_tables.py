@@ -1,8 +1,8 @@
 """Whole-table properties of the jobs over the given tables."""
 
-import pytest
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirelake import entrypoints as ep
