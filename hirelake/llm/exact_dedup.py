@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.evaluation import evaluate_once
-from hirelake.llm.tables import documents, stored, whole_text
+from hirelake.llm.tables import documents, stored, whole_text, without_rows
 
 PREFIX_CHARS = 256
+#: Parts that the copies of one text are dealt over.
+SALTS = 32
 #: Bits of the bitmap: 2**23 bits are 1 MB, in 256 rows.
 FILTER_BITS = 1 << 23
 
@@ -53,7 +55,10 @@ def exact_copies(docs: DataFrame, **more: Column) -> DataFrame:
                                  F.octet_length("text").alias("n_bytes"), *more), "exact-copies")
     groups = (hashed.where("digest is not null").groupBy("n_bytes", "digest")
               .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("copies")).where("copies > 1"))
-    joined = hashed.join(groups, ["n_bytes", "digest"], "left")
+    # The copies of one text are dealt over several tasks, each of which gets the group's row.
+    groups = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = hashed.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS)))
+    joined = salted.join(groups, ["n_bytes", "digest", "salt"], "left")
     keep_id = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return joined.select("doc_id", keep_id.alias("keep_id"),
                          F.coalesce("copies", F.lit(1)).alias("group_size"),
@@ -63,10 +68,10 @@ def exact_copies(docs: DataFrame, **more: Column) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text; repeated rows (same id and text) are reduced to one.
 
-    Rows without an id are only compared with each other.
+    A row without an id stays only if no row with one has its text.
     """
-    copies = exact_copies(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    copies = exact_copies(docs, _text_key=F.xxhash64(whole_text())).where("not kept").select("doc_id", "_text_key")
+    return without_rows(docs, copies).dropDuplicates(["doc_id", "text"])
 
 
 def document_exact_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -149,19 +149,20 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     the white space before them. ``n_chars`` is set anew. Texts without words are in no block and
     aren't drawn. Rows that repeat an id and its text are drawn as often as each other.
     """
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    places = place_texts(keyed, "text_key")
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    places = place_texts(keyed, "_text_key")
     draws = draw_blocks(source_targets(places))
     pieces = drawn_pieces(places, draws)
-    taken = pieces.groupBy("doc_id", "text_key", "pass", "size").agg(
+    taken = pieces.groupBy("doc_id", "_text_key", "pass", "size").agg(
         F.sort_array(F.collect_set(F.struct("piece_from", "piece_to"))).alias("pieces"))
-    taken = taken.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "pieces", F.aggregate(
-        "pieces", F.lit(0).cast("long"), lambda n, p: n + p["piece_to"] - p["piece_from"]).alias("words"), "size")
-    joined = keyed.join(taken, keyed.doc_id.eqNullSafe(taken.id) & (keyed.text_key == taken.key))
+    # Named apart from any column that documents may have.
+    taken = taken.select(F.col("doc_id").alias("_id"), F.col("_text_key").alias("_key"), F.col("pieces").alias("_pieces"), F.aggregate(
+        "pieces", F.lit(0).cast("long"), lambda n, p: n + p["piece_to"] - p["piece_from"]).alias("_words"), F.col("size").alias("_size"))
+    joined = keyed.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
     words = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
-    some = F.array_join(F.flatten(F.transform("pieces", lambda p: F.slice(
+    some = F.array_join(F.flatten(F.transform("_pieces", lambda p: F.slice(
         words, (p["piece_from"] + 1).cast("int"), (p["piece_to"] - p["piece_from"]).cast("int")))), "")
-    text = F.when(F.col("words") >= F.col("size"), F.col("text")).otherwise(some)
+    text = F.when(F.col("_words") >= F.col("_size"), F.col("text")).otherwise(some)
     mixed = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.evaluation import evaluate_once
-from hirelake.llm.tables import WORD, documents, stored, whole_text
+from hirelake.llm.tables import WORD, documents, stored, whole_text, with_text_key, without_rows
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -133,14 +133,15 @@ def certified_cutoffs(good: DataFrame, limit: float = FALSE_REJECTION_LIMIT,
         F.min(F.when(F.col("certified"), F.col(name))).alias(f"{name}_cutoff") for name in CUTOFFS])
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The counts of every row of ``docs``, ``base_failed`` and ``kept``.
+def judge_quality(docs: DataFrame, labels: DataFrame, *keep: str) -> DataFrame:
+    """The counts of every row of ``docs``, ``base_failed`` and ``kept``, with the columns ``keep``.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; ``labels`` needs ``doc_id`` and ``quality``
     (1: good). Null languages form a stratum of their own. Labels without a document, and rows of
-    ``labels`` with a null, are ignored; repeated labels count once.
+    ``labels`` with a null, are ignored; repeated labels count once. Rows of ``docs`` with a null id
+    are judged like others, and those that repeat one each by its own text. Further columns are left out.
     """
-    measured = stored(measures(docs.withColumn("stratum", F.col("lang")), "stratum"), "quality-measures")
+    measured = stored(measures(docs.withColumn("stratum", F.col("lang")), "stratum", *keep), "quality-measures")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     scored = measured.withColumn("base_failed", failed).withColumns(signals())
@@ -148,14 +149,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     cutoffs = certified_cutoffs(scored.where("not base_failed").join(good_ids, "doc_id", "left_semi"))
     rejected = F.coalesce(_exceeds({name: F.col(f"{name}_cutoff") for name in CUTOFFS}), F.lit(False))
     joined = scored.join(cutoffs.withColumnRenamed("stratum", "of"), F.col("stratum").eqNullSafe(F.col("of")), "left")
-    return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return joined.select("doc_id", *keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject."""
-    rejected = judge_quality(docs, labels).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that the rules reject."""
+    judged = judge_quality(with_text_key(docs), labels, "lang", "_text_key")
+    return without_rows(docs, judged.where("not kept").select("doc_id", "lang", "_text_key"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

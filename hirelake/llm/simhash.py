@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.components import connected_components
-from hirelake.llm.tables import documents, map_texts, stored, whole_text
+from hirelake.llm.tables import documents, map_texts, stored, whole_text, with_text_key, without_rows
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -49,16 +49,20 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * set_bits > len(hashes)).tobytes())
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``code``, the fingerprint as a signed long, for every row; null text is empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep`` and ``code``, the fingerprint as a signed long, for every row.
+
+    A null text counts as empty.
+    """
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column("text")),
                                 np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "code": pa.array(codes.view(np.int64))})
+            yield pa.RecordBatch.from_pydict({**{name: batch.column(name) for name in ("doc_id", *keep)},
+                                              "code": pa.array(codes.view(np.int64))})
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_texts(docs.select("doc_id", whole_text().alias("text")), compute, f"doc_id {id_type}, code long")
+    kept = ", ".join(f"{name} {docs.schema[name].dataType.simpleString()}" for name in ("doc_id", *keep))
+    return map_texts(docs.select("doc_id", *keep, whole_text().alias("text")), compute, f"{kept}, code long")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -181,8 +185,9 @@ def _band_links(distance: int):
     return link
 
 
-def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id, code, component_id`` for every row of ``docs`` (``doc_id`` an integer, ``text``).
+def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, code, component_id`` and the columns ``keep`` for every row of ``docs`` (``doc_id`` an integer, ``text``).
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked; ``component_id``
     is the smallest ``doc_id`` reachable over links. Texts without words have fingerprint zero and
@@ -191,7 +196,7 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: i
     """
     bands = distance + 1
     width = -(-BITS // bands)
-    coded = stored(fingerprints(docs, shingle_words), "fingerprints")
+    coded = stored(fingerprints(docs, shingle_words, keep), "fingerprints")
     distinct = coded.groupBy("code").agg(F.min("doc_id").cast("long").alias("node")).where("node is not null")
     runs = [(F.shiftrightunsigned("code", band * width).bitwiseAND(F.lit((1 << width) - 1))
              + F.lit(band << width)).cast("long") for band in range(bands)]
@@ -200,7 +205,7 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: i
     components = connected_components(links)
     found = distinct.join(components, "node", "left").select(
         "code", F.coalesce("component", "node").alias("component_id"))
-    return coded.join(found, "code", "left").select("doc_id", "code", "component_id")
+    return coded.join(found, "code", "left").select("doc_id", "code", "component_id", *keep)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -208,8 +213,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distan
 
     Rows without an id stay.
     """
-    others = near_copies(docs, shingle_words, distance).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    grouped = near_copies(with_text_key(docs), shingle_words, distance, ("_text_key",))
+    return without_rows(docs, grouped.where("doc_id <> component_id").select("doc_id", "_text_key"))
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

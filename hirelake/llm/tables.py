@@ -56,6 +56,22 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_text_key``, which tells rows apart that share an id but not a text."""
+    return docs.withColumn("_text_key", F.xxhash64(whole_text()))
+
+
+def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the rows that equal one of ``rejected`` in all of its columns, nulls included.
+
+    ``rejected`` has ``_text_key`` and some columns of ``docs``, so each row's own verdict decides.
+    """
+    names = rejected.columns
+    gone = rejected.distinct().select([F.col(name).alias(f"_gone_{name}") for name in names])
+    same = [F.col(name).eqNullSafe(F.col(f"_gone_{name}")) for name in names]
+    return with_text_key(docs).join(gone, same, "left_anti").select(*docs.columns)
+
+
 def map_texts(texts: DataFrame, function, schema: str) -> DataFrame:
     """``texts.mapInArrow`` with few rows in each Arrow batch.
 
