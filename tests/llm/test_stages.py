@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hirelake.llm import exact_dedup, language_model, mixing, packing, quality_rules, simhash
+from hirelake.llm.tables import with_text_key
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 GOOD = " ".join(f"w{i}" for i in range(80))
@@ -46,9 +47,11 @@ def test_copies_that_share_an_id_with_a_unique_text_go_alone(docs):
 
 
 def test_near_copies_go_alone(docs):
-    found = simhash.near_copies(docs, keep=("text",)).where("doc_id = component_id or doc_id is null and component_id is null")
-    assert 0 < found.count() < docs.count()
-    assert rows_of(simhash.drop_near_copies(docs).where("doc_id is not null")) == rows_of(found)
+    keys = lambda df: {(r["doc_id"], r["_text_key"]) for r in df.where("doc_id is not null").collect()}
+    grouped = simhash.near_copies(with_text_key(docs), keep=("_text_key",))
+    kept = keys(grouped.where("doc_id = component_id"))
+    assert 0 < len(kept) < len(keys(grouped))
+    assert keys(with_text_key(simhash.drop_near_copies(docs))) == kept
 
 
 def test_mixing_and_packing_take_any_further_columns(docs):
