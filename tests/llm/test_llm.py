@@ -6,6 +6,7 @@ All texts and conversations here are made up for the tests.
 import hashlib
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -159,16 +160,64 @@ def test_mixture_meets_targets(spark, docs):
     assert mixing.mix_documents(docs).columns == docs.columns
 
 
-def test_packing_keeps_every_word_once(docs):
-    rows = packing.pack(docs).collect()
-    assert all(r["used"] <= r["capacity"] and r["capacity"] in packing.LENGTHS for r in rows)
-    parts = sorted((-1 if p["doc_id"] is None else p["doc_id"], p["first_word"], p["text"]) for r in rows for p in r["parts"])
-    texts = Counter()
-    for r in docs.collect():
-        texts[-1 if r["doc_id"] is None else r["doc_id"]] += len((r["text"] or "").encode().split())
-    assert Counter({k: v for k, v in texts.items() if v}) == sum(
-        (Counter({k: len(text.encode().split())}) for k, _, text in parts), Counter())
-    assert "".join(text for k, _, text in parts if k == 7) == TEXTS[7]
+def test_packing_keeps_every_text_once(docs, tokenizer):
+    def name(row):
+        return -1 if row["doc_id"] is None else row["doc_id"]
+
+    rows = packing.pack(docs, (16, 64), tokenizer).collect()
+    assert all(r["used"] <= r["capacity"] and r["capacity"] in (16, 64) for r in rows)
+    assert all(r["used"] == sum(p["n_tokens"] + 1 for p in r["parts"]) for r in rows)
+    parts = sorted(((name(p), p["first_token"], p["n_tokens"], p["text"]) for r in rows for p in r["parts"]))
+    texts = [(name(r), r["text"]) for r in docs.collect() if r["text"]]
+    whole = [(key, text) for key, first, n, text in parts if (key, text) in texts]
+    assert len(whole) < len(parts) and not Counter(whole) - Counter(texts)
+    packed, given = Counter(), Counter()
+    for key, _, _, text in parts:
+        packed.update((key, character) for character in text)
+    for key, text in texts:
+        given.update((key, character) for character in text)
+    assert packed == given
+    assert [n for _, _, n, _ in parts] == [len(ids) for ids in library_ids(tokenizer, [text for *_, text in parts])]
+    assert packing.pack(docs.limit(0), tokenizer_json=tokenizer).count() == 0
+
+
+def test_long_texts_are_cut_between_pretokens(tokenizer):
+    counter = packing.TokenCounter(tokenizer)
+    text = "One two,  three\n\nfour " * 9 + "x1" * 300 + " \u4e2d\u6587" * 20
+    parts = list(counter.cut(text, 50))
+    assert "".join(part for part, _ in parts) == text and max(n for _, n in parts) <= 50
+    assert all(len(ids) <= 50 for ids in library_ids(tokenizer, [part for part, _ in parts]))
+
+
+def least_cost(sizes):
+    """The least cost of sequences that hold all sizes, from the best of all ways to share them out."""
+    if not sizes:
+        return 0
+    others, found = range(1, len(sizes)), []
+    for n in range(len(sizes)):
+        for chosen in combinations(others, n):
+            used = sizes[0] + sum(sizes[i] for i in chosen)
+            if used <= max(packing.LENGTHS):
+                cost = packing.sequence_cost(min(length for length in packing.LENGTHS if length >= used))
+                found.append(cost + least_cost([sizes[i] for i in others if i not in chosen]))
+    return min(found)
+
+
+def test_packing_costs_little_more_than_the_best_of_all_ways():
+    draw, costs = np.random.default_rng(5), []
+    for n in [1, 2, 3, 4, 5, 6] * 8:
+        sizes = np.clip(draw.lognormal(6, 1.2, n).astype(int), 1, 4096)
+        bins, capacities = packing.best_fit(sizes)
+        assert sorted(i for items in bins for i in items) == list(range(n))
+        costs.append((sum(map(packing.sequence_cost, capacities)), least_cost(sizes.tolist())))
+    # Five short texts left over can take two sequences where one longer one would do: 1.34 times the least.
+    assert all(cost <= 1.5 * least for cost, least in costs)
+    assert sum(cost for cost, _ in costs) <= 1.03 * sum(least for _, least in costs)
+
+
+def test_new_sequences_open_at_the_length_that_what_is_left_fills():
+    _, capacities = packing.best_fit(np.full(30, 600))
+    assert capacities == [2048] * 10
 
 
 def test_language_model_beats_word_counts_on_held_out_texts(spark):

@@ -57,7 +57,8 @@ def test_near_copies_go_alone(docs):
 def test_mixing_and_packing_take_any_further_columns(docs):
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() > 0
-    assert packing.pack(docs).agg(F.sum("used")).first()[0] == sum(len(text.split()) for _, text in rows_of(docs))
+    parts = packing.pack(docs).select(F.explode("parts").alias("part")).select("part.*")
+    assert rows_of(parts) == [row for row in rows_of(docs) if row[1]]
 
 
 def test_pipeline_runs_on_a_folder_of_tables(docs, spark, run_dir):
