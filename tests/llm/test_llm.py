@@ -278,3 +278,12 @@ def test_suffix_arrays_equal_sorted_suffixes():
         text = np.concatenate(texts).astype(np.uint16)
         suffixes = [text[i:].tolist() for i in range(len(text))]
         assert suffix_array(text).tolist() == sorted(range(len(text)), key=suffixes.__getitem__)
+
+
+def test_windows_alone_with_their_key_are_left_out_early(spark, monkeypatch):
+    kept, keep = {}, repeats.stored
+    monkeypatch.setattr(repeats, "stored", lambda df, label: kept.setdefault(label, keep(df, label)))
+    alone, shared = ("".join(map(chr, np.random.default_rng(i).integers(97, 123, 2000))) for i in range(2))
+    rows = spark.createDataFrame([(1, alone), (2, shared), (3, shared)], "row long, text string")
+    assert {r["row"] for r in repeats.repeated_spans(rows).collect()} == {2, 3}
+    assert {r["row"] for r in kept["like-keyed-windows"].collect()} == {2, 3}
